@@ -55,29 +55,61 @@ def index_series(
 
 
 def rank_within(
-    df: DataFrame, order: str, key: str, bucket: str, out: str
+    df: DataFrame, order, key, bucket: str, out: str
 ) -> DataFrame:
     """0-based rank by ``order`` within ``key`` for rows cut into ordered buckets.
 
-    ``bucket`` must be monotone in ``order``; each bucket is ranked in its own
-    task and shifted by the row count of earlier buckets.
+    ``order`` and ``key`` are a column name or a list of names. ``bucket`` must
+    be monotone in ``order``; each bucket is ranked in its own task and shifted
+    by the row count of earlier buckets from a small count table.
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    orders = [order] if isinstance(order, (str, Column)) else list(order)
     bucketed = df if bucket == "_bucket" else df.withColumn("_bucket", F.col(bucket))
-    counts = bucketed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
+    counts = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select(
-        key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        *keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    within = Window.partitionBy(key, "_bucket").orderBy(order)
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*orders)
     return (
-        bucketed.join(offsets, [key, "_bucket"])
+        bucketed.join(offsets, [*keys, "_bucket"])
         .withColumn(out, (F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
         .drop("_bucket", "_offset")
     )
 
 
+VALUE_BUCKETS = 1 << 16
+
+
+def rank_by_value(df: DataFrame, keys, value: str, tiebreak: str, out: str, descending: bool = False) -> DataFrame:
+    """0-based rank of ``value`` (then ``tiebreak``) within ``keys``, without a per-key sort.
+
+    Values are cut into ``VALUE_BUCKETS`` buckets equal in asinh(value / scale),
+    which spreads heavy-tailed data such as returns; bucket counts give each
+    bucket's offset and only rows of one bucket are sorted together.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    v = -F.col(value) if descending else F.col(value)
+    t = -F.col(tiebreak) if descending else F.col(tiebreak)
+    staged = df.withColumns({"_v": v, "_t": t})
+    stats = staged.groupBy(*keys).agg(
+        F.stddev_pop("_v").alias("_s"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    )
+    scale = F.when(F.col("_s") > 0, F.col("_s")).otherwise(F.lit(1.0))
+    lo = F.asinh(F.col("_lo") / scale)
+    hi = F.asinh(F.col("_hi") / scale)
+    pos = F.asinh(F.col("_v") / scale)
+    width = F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
+    bucket = F.least(F.floor((pos - lo) / width * VALUE_BUCKETS), F.lit(VALUE_BUCKETS - 1)).cast("bigint")
+    ranked = rank_within(
+        staged.join(stats, keys).withColumn("_bucket", bucket), ["_v", "_t"], keys, "_bucket", out
+    )
+    return ranked.drop("_v", "_t", "_s", "_lo", "_hi")
+
+
 def with_halo(
     df: DataFrame,
     halo: int = HALO_ROWS,

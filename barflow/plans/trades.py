@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.session import cut_lineage
 from barflow.operators.bars import drop_incomplete_bars, index_bars, series_lengths
 from barflow.operators.indicators import (
     indicator_bars,
@@ -26,11 +27,15 @@ from barflow.operators.zones import (
 
 
 def bar_frame(indexed: DataFrame, key: str = "series_id") -> DataFrame:
-    """Indicators, EMAs, swing structure and next tested bar for indexed bars."""
-    frame = indicator_bars(indexed, key)
-    frame = with_ema(frame, key=key)
+    """Indicators, EMAs, swing structure and next tested bar for indexed bars.
+
+    Each stage joins small per-block carry tables derived from its own input,
+    so the frame is stored after the window pass and at the end; every later
+    consumer (zones, touches, labels, features) reads the stored frame.
+    """
+    frame = cut_lineage(with_ema(cut_lineage(indicator_bars(indexed, key)), key=key))
     frame = with_structure(frame, key)
-    return with_next_tested(frame, key)
+    return cut_lineage(with_next_tested(frame, key))
 
 
 @dataclass

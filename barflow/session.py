@@ -14,6 +14,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Joins keyed by (series, block, sub-bucket) may reuse the bars' existing
+    # (series, block) partitioning instead of shuffling the large side again.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
@@ -70,3 +73,15 @@ def require_path(path: str | None) -> str:
     if not path:
         raise ValueError("a storage path is required")
     return os.fspath(path)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it.
+
+    Used where one table feeds many branches: the plan that follows reads the
+    stored rows instead of repeating (and re-optimising) the whole lineage,
+    and a lost executor recomputes nothing upstream. The checkpointed table
+    keeps its partitioning, so joins on the same keys do not shuffle it again.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
