@@ -252,3 +252,223 @@ def fingerprint_by_timeframe(spark: SparkSession, folder: str) -> DataFrame:
         "n_candles", "n_returns", "mean_return", "std_return", "skewness", "kurtosis",
         "acf_abs_returns", "hill_tail_index", "mean_range_pct", "error",
     )
+
+
+# ---- files ---------------------------------------------------------------
+
+def bars_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.session import scratch_path
+    from barflow.sources.files import read_bars, write_bars
+
+    path = scratch_path(spark, "bars-csv")
+    write_bars(T.bar_history(spark, folder), path)
+    return read_bars(spark, path)
+
+
+FINGERPRINT_JSON_COLUMNS = [
+    "series_id", "pair", "timeframe", "n_candles", "n_returns", "mean_return", "std_return",
+    "acf_returns", "hill_tail_index", "start_date", "error",
+]
+
+
+def fingerprint_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.session import scratch_path
+    from barflow.sources.files import read_fingerprints, write_fingerprints
+
+    path = scratch_path(spark, "fingerprints-json")
+    stored = T.bar_history(spark, folder)
+    fp = FP.fingerprint(stored, complete_bars(spark, folder), _returns(spark, folder), with_garch=False)
+    write_fingerprints(fp, path)
+    return read_fingerprints(spark, path).select(*FINGERPRINT_JSON_COLUMNS)
+
+
+# ---- cached ingest ---------------------------------------------------------
+
+def ingest_with_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted request: its action and the fingerprint of its series.
+
+    Stored bars are reused where they cover the request; requests they do not
+    cover are loaded from the raw archives and pages; fingerprints are computed
+    only for series without a stored one (none are stored here).
+    """
+    src = raw_sources(spark, folder)
+    stored = T.bar_history(spark, folder)
+    actions = I.ingest_missing(src, stored)
+    loaded = I.build_bar_history(src).join(actions.filter(F.col("action") == "load"), ["request_id", "series_id"], "left_semi")
+    reused = stored.join(actions.filter(F.col("action") != "load").select("series_id").distinct(), "series_id", "left_semi")
+    from barflow.session import cut_lineage
+
+    bars = cut_lineage(reused.select(*B.BAR_COLUMNS).unionByName(loaded.select(*B.BAR_COLUMNS)))
+    complete = B.drop_incomplete_bars(bars)
+    fp = FP.fingerprint(bars, complete, B.log_returns(B.index_bars(complete)))
+    return actions.join(fp, "series_id", "left")
+
+
+# ---- surrogates ------------------------------------------------------------
+
+def _train_returns(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.plans.datasets import split_real, train_returns
+
+    return train_returns(split_real(T.bar_history(spark, folder)))
+
+
+def phase_randomize(spark: SparkSession, folder: str) -> DataFrame:
+    """Chunks for three full copies of each real series (length 3n, one replicate)."""
+    from barflow.operators.augment import phase_randomize as pr
+    from barflow.plans.datasets import split_real
+
+    real = split_real(T.bar_history(spark, folder), ratio=1.0)
+    x = B.log_returns(real)
+    n = x.groupBy("series_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 1
+    return pr(x, 3 * n, replicates=1, seed=7)
+
+
+def augment_history(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.operators.augment import augment_history as ah
+
+    return ah(_train_returns(spark, folder), years=60, timeframe="15m", replicates=1, seed=7)
+
+
+def surrogate_fidelity(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.operators.augment import augment_history as ah
+    from barflow.operators.augment import surrogate_fidelity as sf
+
+    x = _train_returns(spark, folder)
+    surrogates = ah(x, years=60, timeframe="15m", replicates=1, seed=7, whole_chunks=True)
+    return sf(surrogates, x)
+
+
+def build_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.plans.datasets import build_datasets as bd
+    from barflow.plans.datasets import store_datasets
+    from barflow.session import scratch_path
+
+    return store_datasets(bd(T.bar_history(spark, folder), replicates=1, years=60, seed=7), scratch_path(spark, "datasets"))
+
+
+def training_events(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.plans.datasets import training_events as te
+
+    return te(T.bar_history(spark, folder))
+
+
+def extract_training_events_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of every stored series, written as a table and read back."""
+    from barflow.session import scratch_path
+
+    path = scratch_path(spark, "events")
+    scan_bars(T.bar_history(spark, folder)).events().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---- models ----------------------------------------------------------------
+
+def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.operators.evaluate import class_weights as cw
+
+    return cw(training_events(spark, folder))
+
+
+def evaluation_window(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.operators.evaluate import evaluation_window as ew
+
+    return ew(scan_bars(T.bar_history(spark, folder)).events())
+
+
+def _portfolio(spark: SparkSession, folder: str):
+    from barflow.plans.datasets import model_events
+    from barflow.plans.models import train_portfolio as tp
+
+    events = model_events(T.bar_history(spark, folder))
+    train = events.filter(F.col("split").isin("fit", "synthetic"))
+    validation = events.filter(F.col("split") == "validation")
+    models, report = tp(train, validation)
+    return events, models, report
+
+
+def train_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    return _portfolio(spark, folder)[2]
+
+
+def portfolio_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the four models, remove the one of m = 1.0, load the folder back."""
+    import shutil
+
+    from barflow.plans.models import load_portfolio, model_path, save_portfolio
+    from barflow.session import scratch_path
+
+    _, models, _ = _portfolio(spark, folder)
+    store = scratch_path(spark, "portfolio")
+    saved = save_portfolio(models, store)
+    removed = 1.0
+    target = model_path(store, removed)
+    if "://" not in target:
+        shutil.rmtree(target, ignore_errors=True)
+    loaded, notes = load_portfolio(spark, store)
+    rows = [(m, bool(saved.get(m)), m in loaded, notes.get(m)) for m in sorted(saved)]
+    return spark.createDataFrame(rows, "m double, saved boolean, loaded boolean, note string")
+
+
+def score_events(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.plans.models import score_events as se
+
+    events, models, _ = _portfolio(spark, folder)
+    scored = se(events.filter(F.col("split") == "test"), models)
+    return scored.select("series_id", "side", "break_idx", "m", "prob", "predicted")
+
+
+def evaluate_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.operators.evaluate import evaluation_window as ew
+    from barflow.operators.evaluate import pnl_report, threshold_sweep
+    from barflow.plans.models import score_events as se
+
+    events, models, _ = _portfolio(spark, folder)
+    test = events.filter(F.col("split") == "test")
+    scored = se(test, models)
+    return pnl_report(threshold_sweep(scored), ew(test))
+
+
+# ---- live feed -------------------------------------------------------------
+
+def _replay(spark: SparkSession, folder: str, cut=None) -> str:
+    from barflow.streaming.feed import replay_feed
+
+    return replay_feed(spark, T.bar_feed(spark, folder), cut=cut)
+
+
+def stream_bar_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.streaming.feed import kept_bars
+
+    return kept_bars(spark, _replay(spark, folder))
+
+
+def stream_resample_bars(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.streaming.feed import hourly_bars
+
+    return hourly_bars(spark, _replay(spark, folder))
+
+
+def stream_trade_events(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.streaming.feed import trade_events
+
+    return trade_events(spark, _replay(spark, folder))
+
+
+def resume_trade_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream stopped at the median arrival time and restarted from its checkpoint."""
+    from barflow.streaming.feed import trade_events
+
+    cut = T.bar_feed(spark, folder).agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    return trade_events(spark, _replay(spark, folder, cut=cut))
+
+
+def feed_bar_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.streaming.feed import feed_bar_upsert as up
+
+    return up(T.bar_history(spark, folder), T.bar_feed(spark, folder))
+
+
+def feed_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    from barflow.streaming.feed import feed_delivery_report as rep
+
+    return rep(T.bar_feed(spark, folder))

@@ -146,3 +146,22 @@ def running(key: str = "series_id") -> Window:
 def series_blocks(key: str = "series_id") -> Window:
     """Window over a one-row-per-block summary table of each series."""
     return Window.partitionBy(key).orderBy("block")
+
+
+def running_sum(df: DataFrame, keys, idx: str, value: str, out: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Inclusive running sum of ``value`` in ``idx`` order within ``keys``.
+
+    Sums per block of ``block_rows`` rows are prefixed over a one-row-per-block
+    table and added to the running sum inside each block.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    staged = df.withColumn("_blk", F.floor(F.col(idx) / block_rows).cast("bigint"))
+    totals = staged.groupBy(*keys, "_blk").agg(F.sum(value).alias("_bs"))
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_blk", F.coalesce(F.sum("_bs").over(before), F.lit(0.0)).alias("_off"))
+    inside = Window.partitionBy(*keys, "_blk").orderBy(idx).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        staged.join(offsets, [*keys, "_blk"])
+        .withColumn(out, F.col("_off") + F.sum(value).over(inside))
+        .drop("_blk", "_off")
+    )
