@@ -186,7 +186,7 @@ WITH b AS (
          CASE split_part(series_id, '-', 2)
       WHEN '1m' THEN 1 WHEN '3m' THEN 3 WHEN '5m' THEN 5 WHEN '15m' THEN 15 WHEN '30m' THEN 30
       WHEN '1h' THEN 60 WHEN '2h' THEN 120 WHEN '4h' THEN 240 WHEN '6h' THEN 360
-      WHEN '8h' THEN 480 WHEN '12h' THEN 720 WHEN '1d' THEN 1440 END AS m
+      WHEN '8h' THEN 480 WHEN '12h' THEN 720 WHEN '1d' THEN 1440 END::BIGINT AS m
   FROM bar_history WHERE series_id NOT LIKE '%-syn%'
 )
 SELECT series_id, prev + to_minutes(m) AS gap_start, ts - to_minutes(m) AS gap_end,
