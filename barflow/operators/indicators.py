@@ -244,3 +244,77 @@ def with_next_tested(frame: DataFrame, key: str = "series_id") -> DataFrame:
         .withColumn("next_tested", F.coalesce(F.min(tested).over(rev), F.col("_ct")))
         .drop("_ct")
     )
+
+
+# DuckDB statements of the same rules over the ``bar_history`` table, whole
+# series at a time; used to check the block-partitioned plans.
+BARS_CTE = """
+b AS (
+  SELECT series_id, ts, open, high, low, close, volume,
+         row_number() OVER (PARTITION BY series_id ORDER BY ts) - 1 AS idx
+  FROM bar_history
+  WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+    AND volume IS NOT NULL AND NOT isnan(open) AND NOT isnan(high) AND NOT isnan(low)
+    AND NOT isnan(close) AND NOT isnan(volume)
+), p AS (
+  SELECT *, lag(close) OVER (PARTITION BY series_id ORDER BY idx) AS pc FROM b
+), t AS (
+  SELECT *, CASE WHEN pc IS NULL THEN high - low
+                 ELSE greatest(high - low, abs(high - pc), abs(low - pc)) END AS tr,
+         coalesce(close - pc, 0) AS d
+  FROM p
+), ind AS (
+  SELECT *,
+    CASE WHEN idx >= 13 THEN avg(tr) OVER w13 END AS atr,
+    CASE WHEN idx >= 13 THEN avg(greatest(d, 0)) OVER w13 END AS g,
+    CASE WHEN idx >= 13 THEN avg(greatest(-d, 0)) OVER w13 END AS l,
+    CASE WHEN idx >= 19 THEN avg(volume) OVER w19 END AS vma
+  FROM t
+  WINDOW w13 AS (PARTITION BY series_id ORDER BY idx ROWS 13 PRECEDING),
+         w19 AS (PARTITION BY series_id ORDER BY idx ROWS 19 PRECEDING)
+), bars AS (
+  SELECT *,
+    CASE WHEN l > 0 THEN 100 - 100 / (1 + g / l) WHEN g > 0 THEN 100.0 END AS rsi,
+    CASE WHEN vma > 0 THEN volume / vma ELSE 1.0 END AS break_surge,
+    CASE WHEN lag(vma) OVER (PARTITION BY series_id ORDER BY idx) > 0
+         THEN volume / lag(vma) OVER (PARTITION BY series_id ORDER BY idx) ELSE volume END AS touch_surge
+  FROM ind
+)"""
+
+TRUE_RANGE_SQL = f"WITH {BARS_CTE} SELECT series_id, idx, tr FROM bars"
+ATR_SQL = f"WITH {BARS_CTE} SELECT series_id, idx, atr FROM bars"
+RSI_SQL = f"WITH {BARS_CTE} SELECT series_id, idx, rsi FROM bars"
+VOLUME_SURGE_SQL = f"WITH {BARS_CTE} SELECT series_id, idx, vma, break_surge, touch_surge FROM bars"
+
+EMA_SQL = f"""
+WITH RECURSIVE {BARS_CTE}, e AS (
+  SELECT series_id, idx, close AS ema_50, close AS ema_200 FROM bars WHERE idx = 0
+  UNION ALL
+  SELECT x.series_id, x.idx, (2.0 / 51) * x.close + (1 - 2.0 / 51) * e.ema_50,
+         (2.0 / 201) * x.close + (1 - 2.0 / 201) * e.ema_200
+  FROM e JOIN bars x ON x.series_id = e.series_id AND x.idx = e.idx + 1
+)
+SELECT series_id, idx, ema_50, ema_200 FROM e
+"""
+
+SWING_PIVOTS_SQL = f"""
+WITH {BARS_CTE}, m AS (
+  SELECT *, max(high) OVER w AS hh, min(low) OVER w AS ll,
+         max(idx) OVER (PARTITION BY series_id) AS last
+  FROM bars WINDOW w AS (PARTITION BY series_id ORDER BY idx ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING)
+)
+SELECT series_id, 1 AS side, idx AS pivot_idx, idx + 10 AS confirm_idx, high AS level
+FROM m WHERE idx >= 10 AND idx <= last - 10 AND high = hh
+UNION ALL
+SELECT series_id, -1, idx, idx + 10, low FROM m WHERE idx >= 10 AND idx <= last - 10 AND low = ll
+"""
+
+FAIR_VALUE_GAPS_SQL = f"""
+WITH {BARS_CTE}, g AS (
+  SELECT *, lag(high, 2) OVER w AS h2, lag(low, 2) OVER w AS l2
+  FROM bars WINDOW w AS (PARTITION BY series_id ORDER BY idx)
+)
+SELECT series_id, idx, 1 AS side FROM g WHERE low > h2
+UNION ALL
+SELECT series_id, idx, -1 FROM g WHERE high < l2
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.blocks import BLOCK_ROWS
-from barflow.operators.indicators import PIVOT_WING
+from barflow.operators.indicators import BARS_CTE, PIVOT_WING
 
 MAX_AGE = 150
 SUB_ROWS = 128
@@ -248,3 +248,139 @@ def trade_features(setups: DataFrame, key: str = "series_id") -> DataFrame:
         F.hour(F.col("touch.ts")).cast("int").alias("hour_of_day"),
         F.when(bull, F.lit(1)).otherwise(F.lit(0)).alias("ob_type"),
     )
+
+
+# DuckDB statements of the zone rules, written as range joins and correlated
+# subqueries over whole series; used to check the windowed plans.
+
+_PIVOTS_CTE = """
+, m AS (
+  SELECT *, max(high) OVER w AS hh, min(low) OVER w AS ll,
+         max(idx) OVER (PARTITION BY series_id) AS last
+  FROM bars WINDOW w AS (PARTITION BY series_id ORDER BY idx ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING)
+), piv AS (
+  SELECT series_id, 1 AS side, idx + 10 AS confirm_idx, high AS level FROM m
+  WHERE idx >= 10 AND idx <= last - 10 AND high = hh
+  UNION ALL
+  SELECT series_id, -1, idx + 10, low FROM m WHERE idx >= 10 AND idx <= last - 10 AND low = ll
+), pv AS (
+  SELECT *, lead(confirm_idx) OVER (PARTITION BY series_id, side ORDER BY confirm_idx) AS next_c FROM piv
+), brk AS (
+  SELECT pv.series_id, pv.side, pv.confirm_idx, min(x.idx) AS break_idx, any_value(pv.level) AS level
+  FROM pv JOIN bars x ON x.series_id = pv.series_id AND x.idx >= pv.confirm_idx
+       AND (pv.next_c IS NULL OR x.idx < pv.next_c)
+       AND ((pv.side = 1 AND x.close > pv.level) OR (pv.side = -1 AND x.close < pv.level))
+  GROUP BY 1, 2, 3
+), gaps AS (
+  SELECT series_id, idx, side FROM (
+    SELECT series_id, idx, CASE WHEN low > lag(high, 2) OVER w THEN 1 END AS s1,
+           CASE WHEN high < lag(low, 2) OVER w THEN -1 END AS s2
+    FROM bars WINDOW w AS (PARTITION BY series_id ORDER BY idx)
+  ) UNPIVOT (side FOR kind IN (s1, s2))
+), obo AS (
+  SELECT k.series_id, k.side, k.break_idx,
+    (SELECT first(x.idx ORDER BY CASE WHEN k.side = 1 THEN x.low ELSE -x.high END, x.idx)
+     FROM bars x WHERE x.series_id = k.series_id
+       AND x.idx BETWEEN greatest(0, k.break_idx - 24) AND k.break_idx - 1) AS origin_idx
+  FROM brk k
+), ob AS (
+  SELECT o.series_id, o.side, o.break_idx, o.origin_idx, x.high AS top, x.low AS bot,
+         y.break_surge AS vol_surge,
+         CASE WHEN EXISTS (SELECT 1 FROM gaps g WHERE g.series_id = o.series_id AND g.side = o.side
+                           AND g.idx BETWEEN o.origin_idx + 2 AND o.break_idx) THEN 1 ELSE 0 END AS has_fvg
+  FROM obo o JOIN bars x ON x.series_id = o.series_id AND x.idx = o.origin_idx
+       JOIN bars y ON y.series_id = o.series_id AND y.idx = o.break_idx
+), ex AS (
+  SELECT z.*, (SELECT min(x.idx) FROM bars x WHERE x.series_id = z.series_id AND x.atr > 0
+               AND x.idx >= z.break_idx + 149) AS expiry
+  FROM ob z
+), tc AS (
+  SELECT ex.*, (SELECT min(x.idx) FROM bars x WHERE x.series_id = ex.series_id AND x.atr > 0
+                AND x.idx >= ex.break_idx AND (ex.expiry IS NULL OR x.idx <= ex.expiry)
+                AND ((ex.side = 1 AND x.low <= ex.top AND ex.top < x.open)
+                  OR (ex.side = -1 AND x.high >= ex.bot AND ex.bot > x.open))) AS touch_idx
+  FROM ex
+), su AS (
+  SELECT tc.*, x.atr AS a,
+         CASE WHEN tc.side = 1 THEN tc.top ELSE tc.bot END AS entry,
+         CASE WHEN tc.side = 1 THEN tc.bot - 1.5 * x.atr ELSE tc.top + 1.5 * x.atr END AS stop
+  FROM tc JOIN bars x ON x.series_id = tc.series_id AND x.idx = tc.touch_idx
+  WHERE NOT (tc.top - tc.bot < 0.1 * x.atr)
+), st AS (
+  SELECT su.*, abs(entry - stop) AS r, ms.m, entry + side * abs(entry - stop) * ms.m AS target
+  FROM su, (VALUES (0.33::DOUBLE), (0.5::DOUBLE), (1.0::DOUBLE), (3.0::DOUBLE)) ms(m)
+)"""
+
+STRUCTURE_BREAKS_SQL = f"WITH RECURSIVE {BARS_CTE} {_PIVOTS_CTE} SELECT series_id, side, confirm_idx, break_idx, level FROM brk"
+
+SWING_LEVELS_SQL = f"""
+WITH RECURSIVE {BARS_CTE} {_PIVOTS_CTE}, lv AS (
+  SELECT x.series_id, x.idx, pv.side, pv.level, pv.confirm_idx
+  FROM bars x JOIN pv ON pv.series_id = x.series_id AND pv.confirm_idx <= x.idx
+       AND (pv.next_c IS NULL OR x.idx < pv.next_c)
+  LEFT JOIN brk k ON k.series_id = pv.series_id AND k.side = pv.side AND k.confirm_idx = pv.confirm_idx
+  WHERE k.break_idx IS NULL OR k.break_idx >= x.idx
+)
+SELECT x.series_id, x.idx, hi.level AS high_level, hi.confirm_idx AS high_confirm_idx,
+       lo.level AS low_level, lo.confirm_idx AS low_confirm_idx
+FROM bars x
+LEFT JOIN lv hi ON hi.series_id = x.series_id AND hi.idx = x.idx AND hi.side = 1
+LEFT JOIN lv lo ON lo.series_id = x.series_id AND lo.idx = x.idx AND lo.side = -1
+"""
+
+ORDER_BLOCKS_SQL = f"WITH RECURSIVE {BARS_CTE} {_PIVOTS_CTE} SELECT series_id, side, break_idx, origin_idx, top, bot, vol_surge, has_fvg FROM ob"
+
+ZONE_FIRST_TOUCH_SQL = f"""
+WITH RECURSIVE {BARS_CTE} {_PIVOTS_CTE}
+SELECT series_id, side, break_idx, touch_idx, (touch_idx - break_idx + 1)::INT AS ob_age,
+       CASE WHEN touch_idx IS NOT NULL THEN 'touched' WHEN expiry IS NOT NULL THEN 'expired' ELSE 'open' END AS status
+FROM tc
+"""
+
+TRADE_SETUPS_SQL = f"""
+WITH RECURSIVE {BARS_CTE} {_PIVOTS_CTE}
+SELECT series_id, side, break_idx, m, touch_idx, entry, stop, r, target FROM st
+"""
+
+BARRIER_LABELS_SQL = f"""
+WITH RECURSIVE {BARS_CTE} {_PIVOTS_CTE}, hits AS (
+  SELECT st.*,
+    (SELECT min(x.idx) FROM bars x WHERE x.series_id = st.series_id
+       AND x.idx BETWEEN st.touch_idx AND st.touch_idx + 499
+       AND ((st.side = 1 AND x.low <= st.stop) OR (st.side = -1 AND x.high >= st.stop))) AS sj,
+    (SELECT min(x.idx) FROM bars x WHERE x.series_id = st.series_id
+       AND x.idx BETWEEN st.touch_idx AND st.touch_idx + 499
+       AND ((st.side = 1 AND x.high >= st.target) OR (st.side = -1 AND x.low <= st.target))) AS tj
+  FROM st
+)
+SELECT series_id, side, break_idx, m, least(sj, tj) AS hit_idx,
+       CASE WHEN tj IS NOT NULL AND (sj IS NULL OR tj < sj) THEN 1 ELSE 0 END AS outcome,
+       least(sj, tj) IS NOT NULL AS resolved
+FROM hits
+"""
+
+TRADE_FEATURES_SQL = f"""
+WITH RECURSIVE {BARS_CTE} {_PIVOTS_CTE}, e AS (
+  SELECT series_id, idx, close AS ema_50, close AS ema_200 FROM bars WHERE idx = 0
+  UNION ALL
+  SELECT x.series_id, x.idx, (2.0 / 51) * x.close + (1 - 2.0 / 51) * e.ema_50,
+         (2.0 / 201) * x.close + (1 - 2.0 / 201) * e.ema_200
+  FROM e JOIN bars x ON x.series_id = e.series_id AND x.idx = e.idx + 1
+)
+SELECT su.series_id, su.side, su.break_idx, t.ts, (su.touch_idx - su.break_idx + 1)::INT AS ob_age,
+       su.a AS atr, p.rsi, (su.top - su.bot) / su.a AS ob_width_atr, su.vol_surge AS ob_bos_vol_surge,
+       su.has_fvg AS ob_has_fvg, t.touch_surge AS mit_vol_surge,
+       (p.close - e.ema_50) / su.a AS dist_ema_50, (p.close - e.ema_200) / su.a AS dist_ema_200,
+       CASE WHEN (su.side = 1 AND e.ema_50 > e.ema_200) OR (su.side = -1 AND e.ema_50 <= e.ema_200)
+            THEN 1 ELSE 0 END AS mtf_aligned,
+       hour(t.ts)::INT AS hour_of_day, CASE WHEN su.side = 1 THEN 1 ELSE 0 END AS ob_type
+FROM su JOIN bars t ON t.series_id = su.series_id AND t.idx = su.touch_idx
+     JOIN bars p ON p.series_id = su.series_id AND p.idx = su.touch_idx - 1
+     JOIN e ON e.series_id = su.series_id AND e.idx = su.touch_idx - 1
+"""
+
+LABEL_SUMMARY_SQL = f"""
+SELECT series_id, m, count(*)::BIGINT AS trades, sum(outcome)::BIGINT AS wins,
+       count(*) FILTER (NOT resolved)::BIGINT AS unresolved, 100.0 * sum(outcome) / count(*) AS win_rate_pct
+FROM ({BARRIER_LABELS_SQL}) GROUP BY 1, 2
+"""
