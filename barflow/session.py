@@ -17,6 +17,9 @@ REQUIRED_CONF = {
     # Joins keyed by (series, block, sub-bucket) may reuse the bars' existing
     # (series, block) partitioning instead of shuffling the large side again.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Surrogate chunks carry whole-series arrays; cap Arrow batches by bytes so
+    # a Python worker never holds more than this per batch, whatever the length.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }
 
 

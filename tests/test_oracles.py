@@ -54,6 +54,12 @@ CASES = {
     "candle_stats": (jobs.candle_stats, fingerprint_sql.CANDLE_STATS_SQL),
     "feed_delivery_report": (jobs.feed_delivery_report, feed_sql.FEED_DELIVERY_REPORT_SQL),
     "feed_bar_upsert": (jobs.feed_bar_upsert, feed_sql.FEED_BAR_UPSERT_SQL),
+    "stream_bar_dedup": (jobs.stream_bar_dedup, feed_sql.STREAM_BAR_DEDUP_SQL),
+    "stream_resample_bars": (jobs.stream_resample_bars, feed_sql.STREAM_RESAMPLE_BARS_SQL),
+    "stream_trade_events": (jobs.stream_trade_events, feed_sql.trade_events_sql(zones_sql.TRADE_FEATURES_SQL)),
+    "resume_trade_event_stream": (
+        jobs.resume_trade_event_stream, feed_sql.trade_events_sql(zones_sql.TRADE_FEATURES_SQL)
+    ),
 }
 
 SCALES = ["sf0.001", "odd"]
