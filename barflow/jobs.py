@@ -375,14 +375,33 @@ def evaluation_window(spark: SparkSession, folder: str) -> DataFrame:
     return ew(scan_bars(T.bar_history(spark, folder)).events())
 
 
+_TRAINED: dict = {}
+
+
 def _portfolio(spark: SparkSession, folder: str):
+    """Events of every model split, the trained portfolio and its report.
+
+    Training is the expensive step (up to 750 boosted trees per multiple), so
+    a session trains once per input folder: the models are saved under the
+    checkpoint folder, events and report are stored there too, and later jobs
+    of the same session (store, score, evaluate) read them back.
+    """
     from barflow.plans.datasets import model_events
+    from barflow.plans.models import load_portfolio, save_portfolio
     from barflow.plans.models import train_portfolio as tp
-
-    events = model_events(T.bar_history(spark, folder))
-    train = events.filter(F.col("split").isin("fit", "synthetic"))
-    validation = events.filter(F.col("split") == "validation")
-    models, report = tp(train, validation)
+    from barflow.session import cut_lineage, scratch_path
+
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _TRAINED:
+        events = cut_lineage(model_events(T.bar_history(spark, folder)))
+        train = events.filter(F.col("split").isin("fit", "synthetic"))
+        validation = events.filter(F.col("split") == "validation")
+        models, report = tp(train, validation)
+        store = scratch_path(spark, "portfolio")
+        save_portfolio(models, store)
+        _TRAINED[key] = (events, store, cut_lineage(report))
+    events, store, report = _TRAINED[key]
+    models, _ = load_portfolio(spark, store)
     return events, models, report
 
 
