@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.functions.timeframes import TIMEFRAME_MINUTES, is_synthetic, series_step_minutes
+from barflow.functions.timeframes import is_synthetic
 from barflow.operators import bars as B
 from barflow.operators import fingerprint as FP
 from barflow.operators.indicators import indicator_bars, with_ema
@@ -236,14 +236,13 @@ def fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 def fingerprint_by_timeframe(spark: SparkSession, folder: str) -> DataFrame:
     """Real series rolled up to every timeframe their own one divides, then fingerprinted."""
+    from barflow.session import cut_lineage
+
     real = complete_bars(spark, folder).filter(~is_synthetic(F.col("series_id")))
-    own = series_step_minutes(F.col("series_id"))
-    rolled = None
-    for code, minutes in TIMEFRAME_MINUTES.items():
-        part = B.resample_bars(real, code).filter(F.lit(minutes) % own == 0)
-        rolled = part if rolled is None else rolled.unionByName(part)
+    rolled = B.resample_all_timeframes(real)
     keyed = rolled.withColumn("series_key", F.concat_ws("|", "series_id", "timeframe"))
-    bars = keyed.select(F.col("series_key").alias("series_id"), "ts", "open", "high", "low", "close", "volume")
+    # Stored once: candle statistics, returns and their aggregates all read it.
+    bars = cut_lineage(keyed.select(F.col("series_key").alias("series_id"), "ts", "open", "high", "low", "close", "volume"))
     indexed = B.index_bars(bars)
     fp = FP.fingerprint(bars.select("series_id"), bars, B.log_returns(indexed), with_garch=False)
     parts = F.split(F.col("series_id"), r"\|")

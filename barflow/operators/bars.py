@@ -101,6 +101,40 @@ def resample_bars(bars: DataFrame, timeframe: str = "1h") -> DataFrame:
     )
 
 
+def resample_all_timeframes(bars: DataFrame) -> DataFrame:
+    """Roll every series up to each of the 12 timeframes its own one divides, in one pass.
+
+    Each bar is exploded into (target timeframe, bucket start) pairs and one
+    aggregation builds all roll-ups, so the bars are read and shuffled once
+    instead of once per timeframe. Same rows as ``resample_bars`` per target.
+    """
+    own = series_step_minutes(F.col("series_id"))
+    targets = F.array(*[
+        F.struct(F.lit(code).alias("timeframe"), F.lit(minutes).alias("minutes"))
+        for code, minutes in TIMEFRAME_MINUTES.items()
+    ])
+    fitting = F.filter(targets, lambda t: t["minutes"] % own == 0)
+    exploded = bars.filter(own.isNotNull()).select(
+        "series_id", "ts", "open", "high", "low", "close", "volume", F.explode(fitting).alias("_t")
+    )
+    step_s = F.col("_t.minutes").cast("bigint") * F.lit(60)
+    bucket = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("ts")) / step_s) * step_s)
+    return (
+        exploded.withColumn("timeframe", F.col("_t.timeframe"))
+        .withColumn("_bucket", bucket)
+        .groupBy("series_id", "timeframe", "_bucket")
+        .agg(
+            F.min_by("open", "ts").alias("open"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.max_by("close", "ts").alias("close"),
+            F.sum("volume").alias("volume"),
+            F.count(F.lit(1)).alias("n_bars"),
+        )
+        .select("series_id", "timeframe", F.col("_bucket").alias("ts"), "open", "high", "low", "close", "volume", "n_bars")
+    )
+
+
 def bar_gaps(bars: DataFrame) -> DataFrame:
     """Stretches of missing bars in real series, from consecutive open times."""
     real = bars.filter(~is_synthetic(F.col("series_id"))).select("series_id", "ts")

@@ -77,3 +77,17 @@ def test_job_matches_sql(spark, data_dir, name, scale):
         pytest.skip(f"no tables at {folder}")
     job, sql = CASES[name]
     assert_matches(job(spark, folder), folder, sql, rel=1e-7)
+
+
+def test_all_timeframe_rollup_equals_one_target_at_a_time(spark, data_dir):
+    from barflow.functions.timeframes import TIMEFRAME_MINUTES
+    from barflow.operators import bars as B
+
+    bars = jobs.complete_bars(spark, os.path.join(data_dir, "sf0.001"))
+    together = B.resample_all_timeframes(bars)
+    one_by_one = None
+    for code in TIMEFRAME_MINUTES:
+        part = B.resample_bars(bars, code)
+        one_by_one = part if one_by_one is None else one_by_one.unionByName(part)
+    assert together.exceptAll(one_by_one).count() == 0
+    assert one_by_one.exceptAll(together).count() == 0
