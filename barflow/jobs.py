@@ -448,10 +448,21 @@ def evaluate_portfolio(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- live feed -------------------------------------------------------------
 
+_REPLAYS: dict = {}
+
+
 def _replay(spark: SparkSession, folder: str, cut=None) -> str:
+    """Output folder of the live feed replayed through the stream.
+
+    One replay serves the kept bars, the hourly bars and the trade events of a
+    session; a replay stopped and restarted at ``cut`` is kept apart.
+    """
     from barflow.streaming.feed import replay_feed
 
-    return replay_feed(spark, T.bar_feed(spark, folder), cut=cut)
+    key = (spark.sparkContext.applicationId, folder, cut)
+    if key not in _REPLAYS:
+        _REPLAYS[key] = replay_feed(spark, T.bar_feed(spark, folder), cut=cut)
+    return _REPLAYS[key]
 
 
 def stream_bar_dedup(spark: SparkSession, folder: str) -> DataFrame:
