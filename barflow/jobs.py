@@ -371,7 +371,9 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 def evaluation_window(spark: SparkSession, folder: str) -> DataFrame:
     from barflow.operators.evaluate import evaluation_window as ew
 
-    return ew(scan_bars(T.bar_history(spark, folder)).events())
+    # Every touched setup is labelled, so the event set is that of the
+    # features alone; the label range join is not needed for the span.
+    return ew(scan_bars(T.bar_history(spark, folder)).features())
 
 
 _TRAINED: dict = {}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from barflow.operators.zones import TRADE_FEATURES_SQL
 
 # Confidence thresholds of the reports, as exact decimal literals.
 THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -120,3 +121,16 @@ def signal_cadence(events: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
         F.when(F.col("span_days") > 0, F.col("signals") / (F.col("span_days") / F.lit(CADENCE_MONTH_DAYS))).alias("trades_per_month"),
         F.when(F.col("signals") >= 2, F.col("span_days") * F.lit(24.0) / (F.col("signals") - 1)).alias("mean_gap_hours"),
     )
+
+
+# Independent statement in DuckDB SQL of the evaluation window over the stored
+# bars' events; tests compare the Spark job with it.
+EVALUATION_WINDOW_SQL = f"""
+WITH ev AS (SELECT DISTINCT series_id, side, break_idx, ts FROM ({TRADE_FEATURES_SQL})),
+a AS (SELECT count(*)::BIGINT AS events, min(ts) AS first_ts, max(ts) AS last_ts FROM ev)
+SELECT events, first_ts, last_ts,
+       greatest(coalesce(floor((epoch_us(last_ts) - epoch_us(first_ts)) / 86400000000), 1), 1)::BIGINT AS days,
+       greatest(greatest(coalesce(floor((epoch_us(last_ts) - epoch_us(first_ts)) / 86400000000), 1), 1) / 30.0, 1.0)
+         AS months
+FROM a
+"""

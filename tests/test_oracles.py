@@ -10,6 +10,7 @@ import pytest
 
 from barflow import jobs
 from barflow.operators import bars as bars_sql
+from barflow.operators import evaluate as evaluate_sql
 from barflow.operators import fingerprint as fingerprint_sql
 from barflow.operators import indicators as indicators_sql
 from barflow.operators import zones as zones_sql
@@ -54,6 +55,7 @@ CASES = {
     "candle_stats": (jobs.candle_stats, fingerprint_sql.CANDLE_STATS_SQL),
     "feed_delivery_report": (jobs.feed_delivery_report, feed_sql.FEED_DELIVERY_REPORT_SQL),
     "feed_bar_upsert": (jobs.feed_bar_upsert, feed_sql.FEED_BAR_UPSERT_SQL),
+    "evaluation_window": (jobs.evaluation_window, evaluate_sql.EVALUATION_WINDOW_SQL),
     "stream_bar_dedup": (jobs.stream_bar_dedup, feed_sql.STREAM_BAR_DEDUP_SQL),
     "stream_resample_bars": (jobs.stream_resample_bars, feed_sql.STREAM_RESAMPLE_BARS_SQL),
     "stream_trade_events": (jobs.stream_trade_events, feed_sql.trade_events_sql(zones_sql.TRADE_FEATURES_SQL)),
