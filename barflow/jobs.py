@@ -206,7 +206,10 @@ def extract_training_events(spark: SparkSession, folder: str) -> DataFrame:
 # ---- fingerprint ---------------------------------------------------------
 
 def _returns(spark: SparkSession, folder: str) -> DataFrame:
-    return B.log_returns(indexed_bars(spark, folder))
+    """Log returns of the stored series, stored once: every statistic reads them several times."""
+    from barflow.session import cut_lineage
+
+    return cut_lineage(B.log_returns(indexed_bars(spark, folder)))
 
 
 def return_moments(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,8 +310,9 @@ def ingest_with_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 def _train_returns(spark: SparkSession, folder: str) -> DataFrame:
     from barflow.plans.datasets import split_real, train_returns
+    from barflow.session import cut_lineage
 
-    return train_returns(split_real(T.bar_history(spark, folder)))
+    return cut_lineage(train_returns(split_real(T.bar_history(spark, folder))))
 
 
 def phase_randomize(spark: SparkSession, folder: str) -> DataFrame:
