@@ -7,6 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barflow.llm.byte_bpe import ByteBpeFunctions
+from barflow.llm.exact_dedup import group_copies
+from barflow.llm.mixing import mix
+from barflow.llm.sharding import assign_shards
 from barflow.llm.tables import read_table
 
 
@@ -26,3 +29,35 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of 150 % of all words takes from each document, with sources weighted 5, 2, 1, repeating."""
+    mixed = mix(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return mixed.select(
+        "doc_id",
+        F.col("mix_size").alias("size"),
+        "source_size",
+        "target",
+        (F.col("mix_size") * F.col("copies")).alias("taken"),
+    )
+
+
+def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays for each document, among those with equal texts."""
+    return group_copies(read_table(spark, folder, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
+    )
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in 24 shards of near-equal bytes, copies of a text together."""
+    return assign_shards(read_table(spark, folder, "documents"), shards=24).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        F.col("shard").cast("int").alias("shard"),
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barflow.session import configure
 
-# A key is hot when it holds more than this fraction of all rows, so there are never more hot keys than its inverse.
-HOT_FRACTION = 1e-4
+# At most so many keys are broadcast by a join. Of any table, fewer keys than this hold over their even share of rows.
+BROADCAST_KEYS = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,11 +18,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Inner join of ``rows`` with ``table``, which has one row per key and counts that key's rows in ``n_rows``.
 
-    Keys that hold over ``HOT_FRACTION`` of all counted rows are at most 10,000, so they are broadcast, and their
-    rows stay where they are; only rows of the other keys are shuffled. Both inputs are read twice: store them first.
+    A table of up to ``BROADCAST_KEYS`` keys is broadcast. Of a larger one, only the hot keys are: those that hold more
+    than one in ``BROADCAST_KEYS`` rows, so they are fewer than that. Their rows stay where they are, and the rows of
+    all other keys are shuffled. Both inputs are then read twice: store them first.
     """
-    total = table.agg(F.sum("n_rows")).first()[0] or 0
-    is_hot = F.col("n_rows") > total * HOT_FRACTION
-    hot = F.broadcast(table.filter(is_hot).drop("n_rows"))
-    other = table.filter(~is_hot).drop("n_rows")
+    total, keys = table.agg(F.sum("n_rows"), F.count("*")).first()
+    if keys <= BROADCAST_KEYS:
+        return rows.join(F.broadcast(table.drop("n_rows")), key)
+    is_hot = F.col("n_rows") * BROADCAST_KEYS > total
+    hot, other = F.broadcast(table.filter(is_hot).drop("n_rows")), table.filter(~is_hot).drop("n_rows")
     return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(other, key))
