@@ -10,6 +10,7 @@ from barflow.llm.byte_bpe import ByteBpeFunctions
 from barflow.llm.exact_dedup import group_copies
 from barflow.llm.mixing import mix
 from barflow.llm.sharding import assign_shards
+from barflow.llm.simhash import group_near_duplicates
 from barflow.llm.tables import read_table
 
 
@@ -61,3 +62,10 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the group of near copies that it belongs to."""
+    grouped = group_near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, radius=3)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
