@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barflow.llm.byte_bpe import ByteBpeFunctions
 from barflow.llm.exact_dedup import group_copies
+from barflow.llm.line_dedup import drop_repeated_lines
 from barflow.llm.mixing import mix
 from barflow.llm.sharding import assign_shards
 from barflow.llm.simhash import group_near_duplicates
@@ -69,3 +70,11 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     grouped = group_near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, radius=3)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines of 40 characters or more that five or more documents share."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return drop_repeated_lines(documents, min_chars=40, min_docs=5).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
+    )
