@@ -93,8 +93,6 @@ def near_links(distinct: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMI
     ``distinct`` has each ``fingerprint`` once. A bucket over the limit is covered again on its free bits, which at
     least halves them each time, so no bucket grows with the table.
     """
-    spark = distinct.sparkSession
-
     @F.arrow_udf("array<bigint>")
     def link(buckets: pa.Array) -> pa.Array:
         return pa.array([lowest_linked(b.values.to_numpy(), radius).tolist() for b in buckets], pa.list_(pa.int64()))
@@ -103,9 +101,10 @@ def near_links(distinct: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMI
     while True:
         covering = {mask: covering_masks(mask, radius) for mask in masks}
         masks = sorted({child for children in covering.values() for child in children})
-        pairs = [(signed(mask), signed(child)) for mask, children in covering.items() for child in children]
-        table = F.broadcast(spark.createDataFrame(pairs, "fixed long, mask long"))
-        rows = large.join(table, "fixed").select(
+        by_parent = F.create_map(
+            *(F.lit(part) for mask, children in covering.items() for part in (signed(mask), [signed(c) for c in children]))
+        )
+        rows = large.select("fingerprint", F.explode(by_parent[F.col("fixed")]).alias("mask")).select(
             "fingerprint", "mask", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
         )
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("n_rows")).filter("n_rows > 1")
