@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from barflow.llm.byte_bpe import ByteBpeFunctions
 from barflow.llm.exact_dedup import group_copies
+from barflow.llm.html_text import extract_text
 from barflow.llm.line_dedup import drop_repeated_lines
 from barflow.llm.mixing import mix
 from barflow.llm.sharding import assign_shards
 from barflow.llm.simhash import group_near_duplicates
 from barflow.llm.tables import read_table
+from barflow.llm.warc import read_archives, write_archives
+from barflow.session import scratch_path
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -78,3 +81,24 @@ def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return drop_repeated_lines(documents, min_chars=40, min_docs=5).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives in the shared scratch folder and list the records that are read back."""
+    pages, archives = read_table(spark, folder, "pages"), scratch_path(spark, "archives") + "/warc"
+    write_archives(pages, archives, min_revisit_bytes=0)
+    records = read_archives(spark, archives, with_payload=False).filter("problem is null")
+    kind = pages.schema["page_id"].dataType
+    return records.select(
+        F.col("record_id").cast(kind).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"),
+    )
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page as plain text."""
+    texts = extract_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -11,20 +11,21 @@ BROADCAST_KEYS = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table of a folder."""
-    return configure(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One Parquet table of a folder. Texts go to Python in batches of at most 16 MB."""
+    configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner join of ``rows`` with ``table``, which has one row per key and counts that key's rows in ``n_rows``.
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``table``, which has one row per key and counts that key's rows in ``n_rows``.
 
     A table of up to ``BROADCAST_KEYS`` keys is broadcast. Of a larger one, only the hot keys are: those that hold more
     than one in ``BROADCAST_KEYS`` rows, so they are fewer than that. Their rows stay where they are, and the rows of
-    all other keys are shuffled. Both inputs are then read twice: store them first.
+    all other keys are shuffled. Both inputs are then read twice: store them first. ``how`` is inner or left.
     """
     total, keys = table.agg(F.sum("n_rows"), F.count("*")).first()
     if keys <= BROADCAST_KEYS:
-        return rows.join(F.broadcast(table.drop("n_rows")), key)
+        return rows.join(F.broadcast(table.drop("n_rows")), key, how)
     is_hot = F.col("n_rows") * BROADCAST_KEYS > total
     hot, other = F.broadcast(table.filter(is_hot).drop("n_rows")), table.filter(~is_hot).drop("n_rows")
-    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(other, key))
+    return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(other, key, how))
