@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
+import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +20,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pieces that a Python worker remembers before it starts again.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 200_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -56,16 +59,21 @@ class ByteBpe:
     """Encodes texts to token ids and back. Ids are packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.definition = definition
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.pieces: dict[str, bytes] = {}
         to_byte = {character: b for b, character in byte_characters().items()}
-        vocabulary = self.tokenizer.get_vocab()
+        vocabulary = json.loads(definition)["model"]["vocab"]
         self.tokens = [b""] * (max(vocabulary.values()) + 1)
         for spelling, token_id in vocabulary.items():
             self.tokens[token_id] = bytes(to_byte[c] for c in spelling)
         self.lengths = np.array([len(t) for t in self.tokens])
 
+    @functools.cached_property
+    def tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
+        return Tokenizer.from_str(self.definition)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text. Every distinct piece is encoded once and remembered."""
         if len(self.pieces) > REMEMBERED_PIECES:
@@ -100,7 +108,7 @@ def _codec(digest: str, definition: Broadcast) -> ByteBpe:
     return _CODECS[digest]
 
 
-def _slices(values: pa.Array, limit: int = 8 << 20) -> Iterator[list]:
+def _slices(values: pa.Array, limit: int = 1 << 20) -> Iterator[list]:
     """Values as Python lists of about ``limit`` bytes each, so that a worker's memory does not follow batch size."""
     chunk, held = [], 0
     for value in values:
@@ -113,7 +121,7 @@ def _slices(values: pa.Array, limit: int = 8 << 20) -> Iterator[list]:
 
 
 class ByteBpeFunctions:
-    """Column functions over one vocabulary: ``encode``, ``decode`` and ``offsets``.
+    """Column functions over one vocabulary: ``encode``, ``decode``, ``offsets`` and ``round_trip``.
 
     Null or empty text encodes to no ids, decodes to no bytes and has no offsets. Texts are never cut.
     """
@@ -139,7 +147,14 @@ class ByteBpeFunctions:
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             return pa.array([[{"start": s, "end": e} for s, e in found.tolist()] for found in spans], kind)
 
-        self._encode, self._decode, self._offsets = encode, decode, offsets
+        @F.arrow_udf("struct<ids: binary, decoded: binary>")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            codec = _codec(digest, definition)
+            ids = [packed for part in _slices(texts) for packed in codec.encode([t or "" for t in part])]
+            decoded = pa.array(map(codec.decode, ids), pa.binary())
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "decoded"])
+
+        self._encode, self._decode, self._offsets, self._round_trip = encode, decode, offsets, round_trip
 
     def encode(self, text: Column) -> Column:
         return self._encode(text)
@@ -149,3 +164,7 @@ class ByteBpeFunctions:
 
     def offsets(self, ids: Column) -> Column:
         return self._offsets(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """The text's ``ids`` beside the bytes that they are ``decoded`` to, in one pass."""
+        return self._round_trip(text)

@@ -26,9 +26,8 @@ def rank_file(folder: str | None = None) -> str:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text, decode the ids again, and return digests of both."""
     bpe = ByteBpeFunctions(spark, rank_file())
-    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
-    return decoded.select(
+    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("result"))
+    return encoded.select("doc_id", "result.*").select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
