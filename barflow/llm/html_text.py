@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from barflow.llm.tables import lookup
+from barflow.llm.tables import lookup, pack, unpack
 from barflow.session import cut_lineage
 
 MARKUP = re.compile(
@@ -164,10 +164,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def extract(html: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array([read_page(page.as_py() or "").text(path.as_py()) for page, path in zip(html, paths)], pa.string())
 
-    proposals = pages.select(host(F.col("url")).alias("page_host"), propose("html").alias("path")).filter("page_host != ''")
+    rows = pack(pages, page_host=host(pages["url"]), html=pages["html"])
+    proposals = rows.select("page_host", propose("html").alias("path")).filter("page_host != ''")
     votes = proposals.groupBy("page_host", "path").agg(F.count("*").alias("votes"))
     winners = votes.groupBy("page_host").agg(
         F.max_by("path", F.struct("votes", "path")).alias("winning_path"), F.sum("votes").alias("n_rows")
     )
-    located = lookup(pages.withColumn("page_host", host(F.col("url"))), cut_lineage(winners), "page_host", how="left")
-    return located.select(*(pages[c] for c in pages.columns if c != "text"), extract(pages["html"], "winning_path").alias("text"))
+    located = lookup(rows, cut_lineage(winners), "page_host", how="left")
+    return unpack(located, text=extract("html", "winning_path"))

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType
 from xxhash import xxh3_128_digest
 
 from barflow.llm.cuckoo import CuckooFilter
-from barflow.llm.tables import lookup
+from barflow.llm.tables import lookup, pack, unpack
 from barflow.session import cut_lineage
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
@@ -176,5 +176,6 @@ def drop_repeated_lines(documents: DataFrame, index: LineIndex | None = None, mi
             rows.append({"kept": "\n".join(kept), "n_lines": len(lines), "n_dropped": len(lines) - len(kept)})
         return pa.array(rows, fields)
 
-    joined = documents.join(index.lines_to_drop(), "doc_id", "left")
-    return joined.withColumn("lines", drop("text", "dropped_keys")).select(*documents.columns, "lines.*")
+    rows = pack(documents, doc_id=documents["doc_id"], text=documents["text"])
+    joined = rows.join(index.lines_to_drop(), "doc_id", "left").withColumn("lines", drop("text", "dropped_keys"))
+    return unpack(joined, **{name: F.col("lines").getField(name) for name in ("kept", "n_lines", "n_dropped")})

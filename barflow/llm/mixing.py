@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from barflow.llm.tables import lookup
+from barflow.llm.tables import lookup, pack, unpack
 from barflow.session import cut_lineage
 
 HASH_BITS = 60
@@ -114,14 +114,14 @@ def mix(
     Rows of one doc_id are taken or left together, and so are those without one. A null source is a source of its own.
     A source without any words keeps each row once. An empty table gives an empty result.
     """
-    keyed = documents.withColumns(
-        {
-            "source_key": source_key(F.col("source")),
-            "place": place(F.col("doc_id")),
-            "mix_size": word_count(F.col("text")) if size is None else size,
-        }
+    keyed = pack(
+        documents,
+        source_key=source_key(documents["source"]),
+        place=place(documents["doc_id"]),
+        mix_size=word_count(documents["text"]) if size is None else size,
     )
     sizes = cut_lineage(keyed.select("source_key", "place", F.col("mix_size").alias("size")))
     plan = hash_thresholds(sizes, source_targets(sizes, weights, share, most))
     copies = F.col("rounds") + (F.col("place") < F.col("threshold")).cast("int")
-    return lookup(keyed, plan, "source_key").withColumn("copies", copies).drop("source_key", "place", "rounds", "threshold")
+    results = {name: F.col(name) for name in ("mix_size", "source_size", "target")}
+    return unpack(lookup(keyed, plan, "source_key"), **results, copies=copies)

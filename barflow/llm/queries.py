@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from barflow.llm.byte_bpe import ByteBpeFunctions
 from barflow.llm.exact_dedup import group_copies
@@ -14,6 +14,7 @@ from barflow.llm.mixing import mix
 from barflow.llm.sharding import assign_shards
 from barflow.llm.simhash import group_near_duplicates
 from barflow.llm.tables import read_table
+from barflow.llm.toxicity import score_documents, train_on_labels
 from barflow.llm.warc import read_archives, write_archives
 from barflow.session import scratch_path
 
@@ -101,3 +102,21 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page as plain text."""
     texts = extract_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training, to measure a model on: one in five, by a checksum of its id."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that learns from the labelled documents that aren't held out."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").filter(~held_out(F.col("doc_id")))
+    scored = score_documents(documents, train_on_labels(documents, labels))
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
