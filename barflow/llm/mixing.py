@@ -77,13 +77,13 @@ def hash_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         sums = inside.groupBy("source_key", F.shiftright("place", HASH_BITS - bits).alias("inner")).agg(
             F.sum("size").alias("words"), F.min("place").alias("first"), F.max("place").alias("last")
         )
+        is_past = F.col("so_far") > F.col("budget")
         so_far = F.sum("words").over(Window.partitionBy("source_key").orderBy("inner"))
         crossed = (
             plan.select(*kept, "budget")
             .join(sums.withColumn("so_far", so_far), "source_key", "left")
-            .filter(F.col("so_far").isNull() | (F.col("so_far") > F.col("budget")))
             .groupBy(*kept, "budget")
-            .agg(F.min_by(F.struct("inner", "words", "so_far", "first", "last"), "inner").alias("at"))
+            .agg(F.min_by(F.struct("inner", "words", "so_far", "first", "last"), F.when(is_past, F.col("inner"))).alias("at"))
         )
         plan = cut_lineage(
             crossed.select(
@@ -92,7 +92,7 @@ def hash_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
                 F.coalesce("at.inner", F.lit(0)).alias("bucket"),
                 F.col("at.words").alias("words"),
                 F.col("at.first").alias("first"),
-                (F.col("at.last") > F.col("at.first")).alias("open"),
+                F.coalesce(F.col("at.last") > F.col("at.first"), F.lit(False)).alias("open"),
             )
         )
         if not plan.filter("open").head(1):
