@@ -128,7 +128,7 @@ def train(labelled: DataFrame, max_texts: int = 20_000, max_terms: int = 2_000)
     features = sample.select("toxic", model.features(F.col("text")).alias("found")).select("toxic", "found.*")
     vectors = cut_lineage(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features))
     fitted = LogisticRegression(labelCol="toxic", regParam=0.001, maxIter=50).fit(vectors)
-    return ToxicityModel(model.terms, tuple(fitted.coefficients.tolist()), fitted.intercept)
+    return ToxicityModel(model.terms, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> ToxicityModel:
