@@ -1,19 +1 @@
-"""Column expressions shared by the operators."""
-
-from barflow.functions.timeframes import (
-    TIMEFRAME_MINUTES,
-    minutes_per_year,
-    series_timeframe,
-    timeframe_minutes,
-)
-from barflow.functions.parsing import parse_decimal, parse_whole, is_finite
-
-__all__ = [
-    "TIMEFRAME_MINUTES",
-    "minutes_per_year",
-    "series_timeframe",
-    "timeframe_minutes",
-    "parse_decimal",
-    "parse_whole",
-    "is_finite",
-]
+"""Column functions for raw kline fields and series names."""

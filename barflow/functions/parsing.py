@@ -17,15 +17,19 @@ WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# All of ASCII white space; by itself, trim removes spaces only.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def parse_whole(text: Column) -> Column:
     """BIGINT of a trimmed whole number; null for anything else or on overflow."""
-    t = F.trim(text)
+    t = F.trim(text, F.lit(WHITE_SPACE))
     return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("bigint"))
 
 
 def parse_decimal(text: Column) -> Column:
     """DOUBLE of a trimmed decimal number; null for NaN, infinities and junk."""
-    t = F.trim(text)
+    t = F.trim(text, F.lit(WHITE_SPACE))
     value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
     return F.when(is_finite(value), value)
 

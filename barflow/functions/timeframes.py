@@ -25,10 +25,6 @@ TIMEFRAME_MINUTES = {
 MINUTES_PER_YEAR = 525960
 
 
-def minutes_per_year() -> int:
-    return MINUTES_PER_YEAR
-
-
 def bars_per_year(timeframe: str) -> int:
     return MINUTES_PER_YEAR // TIMEFRAME_MINUTES[timeframe]
 

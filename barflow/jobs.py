@@ -199,10 +199,6 @@ def label_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return label_summary(scan_bars(T.bar_history(spark, folder)).labels())
 
 
-def extract_training_events(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_bars(T.bar_history(spark, folder)).events()
-
-
 # ---- fingerprint ---------------------------------------------------------
 
 def _returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,8 +229,14 @@ def candle_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every stored series; also written as JSON with nulls kept, in the shared scratch folder."""
+    from barflow.session import cut_lineage, scratch_path
+    from barflow.sources.files import write_fingerprints
+
     stored = T.bar_history(spark, folder)
-    return FP.fingerprint(stored, complete_bars(spark, folder), _returns(spark, folder))
+    found = cut_lineage(FP.fingerprint(stored, complete_bars(spark, folder), _returns(spark, folder)))
+    write_fingerprints(found, scratch_path(spark, "fingerprints-json"))
+    return found
 
 
 def fingerprint_by_timeframe(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,7 +302,9 @@ def ingest_with_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     reused = stored.join(actions.filter(F.col("action") != "load").select("series_id").distinct(), "series_id", "left_semi")
     from barflow.session import cut_lineage
 
-    bars = cut_lineage(reused.select(*B.BAR_COLUMNS).unionByName(loaded.select(*B.BAR_COLUMNS)))
+    # Requests overlap: a bar that several of them load, or that is stored too, counts once.
+    bars = reused.select(*B.BAR_COLUMNS).unionByName(loaded.select(*B.BAR_COLUMNS))
+    bars = cut_lineage(bars.dropDuplicates(["series_id", "ts"]))
     complete = B.drop_incomplete_bars(bars)
     fp = FP.fingerprint(bars, complete, B.log_returns(B.index_bars(complete)))
     return actions.join(fp, "series_id", "left")
@@ -337,7 +341,7 @@ def surrogate_fidelity(spark: SparkSession, folder: str) -> DataFrame:
     from barflow.operators.augment import surrogate_fidelity as sf
 
     x = _train_returns(spark, folder)
-    surrogates = ah(x, years=60, timeframe="15m", replicates=1, seed=7, whole_chunks=True)
+    surrogates = ah(x, years=60, timeframe="15m", replicates=1, seed=7, chunks_per_replicate=4)
     return sf(surrogates, x)
 
 
@@ -416,18 +420,14 @@ def train_portfolio(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_store(spark: SparkSession, folder: str) -> DataFrame:
     """Save the four models, remove the one of m = 1.0, load the folder back."""
-    import shutil
-
-    from barflow.plans.models import load_portfolio, model_path, save_portfolio
+    from barflow.plans.models import load_portfolio, remove_model, save_portfolio
     from barflow.session import scratch_path
 
     _, models, _ = _portfolio(spark, folder)
     store = scratch_path(spark, "portfolio")
     saved = save_portfolio(models, store)
     removed = 1.0
-    target = model_path(store, removed)
-    if "://" not in target:
-        shutil.rmtree(target, ignore_errors=True)
+    remove_model(spark, store, removed)
     loaded, notes = load_portfolio(spark, store)
     rows = [(m, bool(saved.get(m)), m in loaded, notes.get(m)) for m in sorted(saved)]
     return spark.createDataFrame(rows, "m double, saved boolean, loaded boolean, note string")

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from barflow.operators.zones import TRADE_FEATURES_SQL
+
+from barflow.operators.zones import DEFAULT_MULTIPLES, TRADE_FEATURES_SQL
 
 # Confidence thresholds of the reports, as exact decimal literals.
 THRESHOLDS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -71,13 +72,18 @@ def _unpivot_thresholds(wide: DataFrame, keys, fields, thresholds) -> DataFrame:
     return wide.select(*keys, F.explode(rows).alias("_r")).select(*keys, "_r.*")
 
 
-def threshold_sweep(scored: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
-    """Trades (prob >= threshold), wins, losses, win rate and net R per (m, threshold)."""
+def threshold_sweep(scored: DataFrame, thresholds=THRESHOLDS, multiples=DEFAULT_MULTIPLES) -> DataFrame:
+    """Trades (prob >= threshold), wins, losses, win rate and net R per (m, threshold).
+
+    Every multiple and threshold has its row, also without any events.
+    """
     aggs = []
     for i, t in enumerate(thresholds):
         sel = F.col("prob") >= F.lit(float(t))
         aggs += [F.count_if(sel).alias(f"trades_{i}"), F.count_if(sel & (F.col("outcome") == 1)).alias(f"wins_{i}")]
-    wide = scored.groupBy("m").agg(*aggs)
+    counts = scored.groupBy("m").agg(*aggs)
+    grid = scored.sparkSession.createDataFrame([(float(m),) for m in multiples], "m double")
+    wide = grid.join(counts, "m", "left").fillna(0)
     long = _unpivot_thresholds(wide, ["m"], ["trades", "wins"], thresholds)
     losses = F.col("trades") - F.col("wins")
     return long.select(

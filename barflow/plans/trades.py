@@ -75,11 +75,6 @@ def scan_bars(bars: DataFrame, key: str = "series_id") -> TradeScan:
     return scan_indexed(index_bars(drop_incomplete_bars(bars), key), key)
 
 
-def extract_trade_events(bars: DataFrame, multiples=DEFAULT_MULTIPLES) -> DataFrame:
-    """Labelled trade events of every series in ``bars``; each series alone."""
-    return scan_bars(bars).events(multiples)
-
-
 def label_summary(labels: DataFrame, key: str = "series_id") -> DataFrame:
     return labels.groupBy(key, "m").agg(
         F.count(F.lit(1)).alias("trades"),

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,36 +46,30 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+    """The shared checkpoint folder of the cluster, as named by ``spark.checkpoint.dir``.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset (a
-    local run) a fresh folder is made and registered, so lineage cuts never land
-    in a machine-local folder on a real cluster.
+    Only a local session may leave it unset: it gets a fresh local folder. On a
+    cluster that is an error, since executors don't see each other's folders.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    folder = tempfile.mkdtemp(prefix="barflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="barflow-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint folder for intermediate tables."""
-    base = checkpoint_dir(spark)
-    if "://" in base:
-        import uuid
+    """A new path under the checkpoint folder for an intermediate table; Spark creates it when it writes there."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
 
-
-def require_path(path: str | None) -> str:
-    if not path:
-        raise ValueError("a storage path is required")
-    return os.fspath(path)
+def stored(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for a path, for the few things that Spark's readers and writers don't do."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
 def cut_lineage(df):
