@@ -61,10 +61,6 @@ def scan_kline_json(spark: SparkSession, folder: str) -> DataFrame:
     return P.scan_kline_json(T.api_pages(spark, folder))
 
 
-def api_error_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return P.api_error_pages(T.api_pages(spark, folder))
-
-
 def raw_sources(spark: SparkSession, folder: str) -> I.RawSources:
     return I.RawSources(
         T.fetch_requests(spark, folder), T.archive_files(spark, folder),
@@ -239,11 +235,9 @@ def fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     return found
 
 
-def fingerprint_by_timeframe(spark: SparkSession, folder: str) -> DataFrame:
-    """Real series rolled up to every timeframe their own one divides, then fingerprinted."""
+def _fingerprints_by_timeframe(real: DataFrame) -> DataFrame:
     from barflow.session import cut_lineage
 
-    real = complete_bars(spark, folder).filter(~is_synthetic(F.col("series_id")))
     rolled = B.resample_all_timeframes(real)
     keyed = rolled.withColumn("series_key", F.concat_ws("|", "series_id", "timeframe"))
     # Stored once: candle statistics, returns and their aggregates all read it.
@@ -258,6 +252,19 @@ def fingerprint_by_timeframe(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fingerprint_by_timeframe(spark: SparkSession, folder: str) -> DataFrame:
+    """Real series rolled up to every timeframe their own one divides, then fingerprinted."""
+    return _fingerprints_by_timeframe(complete_bars(spark, folder).filter(~is_synthetic(F.col("series_id"))))
+
+
+def fingerprint_by_timeframe_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the fingerprint of each market series moves between its own timeframe and each coarser one."""
+    from barflow.session import cut_lineage
+
+    found = _fingerprints_by_timeframe(B.drop_incomplete_bars(T.market_bars(spark, folder)))
+    return FP.timeframe_drift(cut_lineage(found))
+
+
 # ---- files ---------------------------------------------------------------
 
 def bars_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,6 +317,17 @@ def ingest_with_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     return actions.join(fp, "series_id", "left")
 
 
+def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all faulty inputs of the ingest with their reasons to a table, and read it back."""
+    from barflow.plans.quarantine import ingest_quarantine as iq
+    from barflow.session import scratch_path
+
+    path = scratch_path(spark, "quarantine")
+    tables = T.archive_files(spark, folder), T.kline_lines(spark, folder), T.api_pages(spark, folder)
+    iq(raw_sources(spark, folder), *tables).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---- surrogates ------------------------------------------------------------
 
 def _train_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,6 +436,13 @@ def train_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     return _portfolio(spark, folder)[2]
 
 
+def model_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """What each trade feature contributes to the stored model of each reward multiple."""
+    from barflow.plans.models import feature_importance
+
+    return feature_importance(spark, _portfolio(spark, folder)[1])
+
+
 def portfolio_store(spark: SparkSession, folder: str) -> DataFrame:
     """Save the four models, remove the one of m = 1.0, load the folder back."""
     from barflow.plans.models import load_portfolio, remove_model, save_portfolio

@@ -29,6 +29,10 @@ def bar_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bar_history")
 
 
+def market_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "market_bars")
+
+
 def bar_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bar_feed")
 
