@@ -83,3 +83,16 @@ def test_bars_have_consistent_wicks_and_length(returns):
 
 def test_years_set_the_length():
     assert G.surrogate_length(60, "15m") == 2_103_840
+
+
+def test_a_drifting_series_keeps_its_statistics(spark):
+    """Made-up returns that grow the price by half in each chunk: 60 years in one path leave the range of a double."""
+    rows = [("UPUSD-1d", i, 0.004 + 0.02 * math.sin(i)) for i in range(120)]
+    returns = spark.createDataFrame(rows, "series_id string, pos long, ret double")
+    bars = G.augment_history(returns, length=2_103_840 // 50, chunks_per_replicate=4, seed=3)
+    assert bars.filter("close <= 0 or close = double('infinity')").count() == 0
+    found = G.surrogate_fidelity(bars, returns).collect()
+    assert len(found) == math.ceil(2_103_840 // 50 / 480)
+    for row in found:
+        assert row.n_returns_ratio == 4
+        assert max(abs(row[c]) for c in ("mean_diff", "std_diff", "min_diff", "max_diff")) < 1e-9

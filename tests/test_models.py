@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators.evaluate import evaluation_window, pnl_report, threshold_sweep
+from barflow.operators.zones import FEATURE_COLUMNS
 from barflow.plans.datasets import model_events
-from barflow.plans.models import best_tree_count, load_portfolio, save_portfolio, score_events, train_portfolio
+from barflow.plans.models import best_tree_count, feature_importance, load_portfolio, save_portfolio, score_events, train_portfolio
 from barflow.sources import tables as T
 
 
@@ -59,3 +60,35 @@ def test_sweep_laws(portfolio):
     for rows in by_m.values():
         trades = [r.trades for r in sorted(rows, key=lambda r: r.threshold)]
         assert trades == sorted(trades, reverse=True)
+
+
+@pytest.fixture(scope="module")
+def one_sided(spark):
+    """Made-up events: only wins for one multiple, both outcomes for another, none for the others."""
+    rows = [(f"S{i % 3}", i % 2, i, m, i % 2 if m == 0.5 else 1, *[float((i * k) % 7) for k in range(1, 13)]) for i in range(60) for m in (0.33, 0.5)]
+    schema = "series_id string, side int, break_idx long, m double, outcome int, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
+    return spark.createDataFrame(rows, schema)
+
+
+def test_every_multiple_has_a_model_and_scores(spark, one_sided):
+    models, report = train_portfolio(one_sided, one_sided, max_trees=3)
+    assert {r.m for r in report.collect()} == {0.33, 0.5, 1.0, 3.0} and all(models.values())
+    scored = score_events(one_sided, models)
+    assert scored.count() == one_sided.count() and {r.predicted for r in scored.filter("m = 0.33").collect()} == {1}
+    shares = feature_importance(spark, models).groupBy("m").agg(F.count("*").alias("n"), F.sum("importance").alias("sum"), F.sum("rank").alias("ranks"))
+    assert {r.m: (r.n, round(r["sum"], 9), r.ranks) for r in shares.collect()} == {0.33: (12, 0, 78), 0.5: (12, 1, 78), 1.0: (12, 0, 78), 3.0: (12, 0, 78)}
+
+
+def test_training_does_not_depend_on_how_events_are_stored(one_sided):
+    keys = ["series_id", "side", "break_idx", "m"]
+    probabilities = []
+    for events in (one_sided, one_sided.repartition(7).orderBy(F.rand(1))):
+        models, _ = train_portfolio(events, events.limit(0), max_trees=4)
+        probabilities.append(sorted(tuple(r) for r in score_events(one_sided, models).select(*keys, "prob").collect()))
+    assert probabilities[0] == probabilities[1]
+
+
+def test_reports_have_all_rows_without_events(one_sided):
+    empty = one_sided.limit(0).withColumns({"prob": F.lit(0.5), "ts": F.lit(None).cast("timestamp")})
+    rows = pnl_report(threshold_sweep(empty), evaluation_window(empty)).collect()
+    assert len(rows) == 36 and all((r.trades, r.net_r, r.win_rate_pct) == (0, 0, 0) for r in rows)
