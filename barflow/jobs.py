@@ -363,6 +363,13 @@ def surrogate_fidelity(spark: SparkSession, folder: str) -> DataFrame:
     return sf(surrogates, x)
 
 
+def surrogate_label_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether trades win as often on surrogate bars as on the real train bars they were made from."""
+    from barflow.plans.datasets import surrogate_label_parity as parity
+
+    return parity(T.bar_history(spark, folder), years=60, seed=7)
+
+
 def build_datasets(spark: SparkSession, folder: str) -> DataFrame:
     from barflow.plans.datasets import build_datasets as bd
     from barflow.plans.datasets import store_datasets

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.timeframes import is_synthetic
-from barflow.operators.augment import augment_history
+from barflow.operators.augment import augment_history, surrogate_length
 from barflow.operators.bars import chronological_split, drop_incomplete_bars, index_bars, log_returns
 from barflow.plans.trades import scan_indexed
+from barflow.session import cut_lineage
 
 PART_KEY = "series_part"
 SPLIT_RATIO = 0.8
@@ -83,3 +84,34 @@ def model_splits(bars: DataFrame, ratio: float = SPLIT_RATIO) -> DataFrame:
 def model_events(bars: DataFrame, multiples=(0.33, 0.5, 1.0, 3.0)) -> DataFrame:
     """Labelled events of every model split, keyed by (series_id, split)."""
     return _events_of_parts(model_splits(bars), multiples)
+
+
+def surrogate_label_parity(bars: DataFrame, multiples=(0.33, 0.5, 1.0, 3.0), years: int = 60, seed: int = 0) -> DataFrame:
+    """Win rates on each real series' train bars beside those on its surrogate bars, per reward multiple.
+
+    Every chunk of surrogate returns is a path of its own, so that no path drifts further than the series did; there
+    are as many as hold ``years`` of 15-minute bars. Rates are null without trades. Every series and multiple has a row.
+    """
+    splits = cut_lineage(split_real(bars))
+    train = splits.filter(F.col("split") == "train")
+    returns = cut_lineage(train_returns(splits))
+    paths = augment_history(returns, years=years, timeframe="15m", seed=seed, chunks_per_replicate=1)
+    cols = ["series_id", "split", "idx", "ts", "open", "high", "low", "close", "volume"]
+    parts = train.select(*cols).unionByName(paths.withColumn("split", F.concat(F.lit("path-"), "replicate")).select(*cols))
+    is_real = F.col("split") == "train"
+    counts = _events_of_parts(parts, multiples).groupBy("series_id", "m").agg(
+        F.count_if(is_real).alias("real_trades"), F.count_if(is_real & (F.col("outcome") == 1)).alias("_real_wins"),
+        F.count_if(~is_real).alias("surrogate_trades"), F.count_if(~is_real & (F.col("outcome") == 1)).alias("_wins"),
+    )
+    sizes = returns.groupBy("series_id").agg(F.ceil(surrogate_length(years, "15m") / F.count("*")).alias("paths"))
+    series = bars.filter(~is_synthetic(F.col("series_id"))).select("series_id").distinct()
+    grid = series.select("series_id", F.explode(F.array(*[F.lit(float(m)) for m in multiples])).alias("m"))
+    rate = lambda wins, trades: F.try_divide(100.0 * F.col(wins), F.col(trades))
+    joined = grid.join(sizes, "series_id", "left").join(counts, ["series_id", "m"], "left").fillna(0)
+    rates = joined.withColumns({
+        "real_win_rate_pct": rate("_real_wins", "real_trades"), "surrogate_win_rate_pct": rate("_wins", "surrogate_trades")
+    })
+    return rates.select(
+        "series_id", "m", "paths", "real_trades", "real_win_rate_pct", "surrogate_trades", "surrogate_win_rate_pct",
+        (F.col("surrogate_win_rate_pct") - F.col("real_win_rate_pct")).alias("diff_pct"),
+    )
