@@ -69,3 +69,18 @@ def group_copies(documents: DataFrame, salts: int = 64, digest: Callable[[Column
         F.col("n_rows").alias("group_size"),
         "digest",
     ).withColumn("kept", F.col("doc_id") == F.col("keep_id"))
+
+
+# The same answer as an independent DuckDB statement over the stored documents; a test compares the two.
+EXACT_COPIES_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+         regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', '', 'g') AS content
+  FROM documents
+), grouped AS (
+  SELECT *, first_value(doc_id) OVER (PARTITION BY content ORDER BY n_chars DESC, doc_id) AS keep_id,
+         count(*) OVER (PARTITION BY content) AS group_size
+  FROM texts
+)
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256 FROM grouped
+"""

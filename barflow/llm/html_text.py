@@ -6,10 +6,10 @@ tag-class paths, and every page is then read again at its host's winning path.
 
 from __future__ import annotations
 
-import html as references
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -97,7 +97,7 @@ def read_page(html: str) -> Page:
 
     def finish_block() -> None:
         nonlocal linked
-        text = " ".join(references.unescape("".join(pieces)).split())
+        text = " ".join(unescape("".join(pieces)).split())
         if text and not open_.is_boilerplate:
             page.blocks.append((open_, text))
             for container in ancestry(open_):

@@ -12,7 +12,7 @@ from barflow.llm.queries import encode_documents, rank_file
 
 
 @pytest.fixture(scope="module")
-def reference():
+def rank_encoder():
     with open(rank_file(), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -26,11 +26,11 @@ def codec():
 TEXTS = ["", " ", "\n\n  \t x", "it's  naïve — 12 345 東京 👩‍👩‍👧", "<|endoftext|>", "\x00\x1f 　a", "ab" * 30_000, "é" * 50]
 
 
-def test_ids_equal_those_of_the_rank_encoder(codec, reference):
+def test_ids_equal_those_of_the_rank_encoder(codec, rank_encoder):
     noise = random.Random(5)
     texts = TEXTS + ["".join(chr(noise.choice([32, 39, 65, 10, 233, 0x4E00, 0x1F600, 49]) + noise.randrange(3)) for _ in range(80)) for _ in range(200)]
     for text, ids in zip(texts, codec.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text)
+        assert np.frombuffer(ids, "<u4").tolist() == rank_encoder.encode_ordinary(text)
         assert codec.decode(ids) == text.encode()
 
 
@@ -52,9 +52,9 @@ def test_columns_handle_null_empty_and_clashing_names(spark):
     assert out.limit(0).count() == 0
 
 
-def test_documents_come_back_unchanged(spark, data_dir, reference):
+def test_documents_come_back_unchanged(spark, data_dir, rank_encoder):
     folder = os.path.join(data_dir, "odd")
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("expected"), "text")
     rows = encode_documents(spark, folder).join(texts, "doc_id").collect()
     assert len(rows) == texts.count()
-    assert all(r.decoded_sha256 == r.expected and r.n_tokens == len(reference.encode_ordinary(r.text or "")) for r in rows)
+    assert all(r.decoded_sha256 == r.expected and r.n_tokens == len(rank_encoder.encode_ordinary(r.text or "")) for r in rows)

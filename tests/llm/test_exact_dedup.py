@@ -1,10 +1,13 @@
 import hashlib
+import os
 import re
 from collections import defaultdict
 
+import duckdb
 from pyspark.sql import functions as F
 
-from barflow.llm.exact_dedup import group_copies
+from barflow.llm.exact_dedup import EXACT_COPIES_SQL, group_copies
+from barflow.llm.queries import deduplicate_documents
 
 
 def expected(rows):
@@ -38,3 +41,11 @@ def test_repeated_ids_empty_tables_and_extra_columns(spark, no_documents):
         (1, 1, 2, True), (1, 1, 2, True), (2, 2, 1, True)
     ]
     assert group_copies(no_documents).count() == 0
+
+
+def test_stored_documents_match_the_statement(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    with duckdb.connect() as database:
+        database.sql(f"CREATE VIEW documents AS SELECT * FROM '{folder}/documents.parquet'")
+        expected_rows = database.sql(EXACT_COPIES_SQL).fetchall()
+    assert sorted(map(tuple, deduplicate_documents(spark, folder).collect())) == sorted(expected_rows)
