@@ -81,6 +81,14 @@ def test_job_matches_sql(spark, data_dir, name, scale):
     assert_matches(job(spark, folder), folder, sql, rel=1e-7)
 
 
+@pytest.mark.parametrize("name", ["atr", "ema", "swing_levels", "trade_features", "barrier_labels"])
+def test_series_of_several_blocks_match_sql(spark, data_dir, name):
+    """The longest of these series spans three blocks, so windows and carried state cross their borders."""
+    folder = _folder(data_dir, "sf0.1")
+    job, sql = CASES[name]
+    assert_matches(job(spark, folder), folder, sql, rel=1e-7)
+
+
 def test_all_timeframe_rollup_equals_one_target_at_a_time(spark, data_dir):
     from barflow.functions.timeframes import TIMEFRAME_MINUTES
     from barflow.operators import bars as B
