@@ -11,8 +11,8 @@ BROADCAST_KEYS = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table of a folder. Texts go to Python in batches of at most 8 MB."""
-    configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    """One Parquet table of a folder. Texts go to Python in batches of at most 4 MB."""
+    configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
