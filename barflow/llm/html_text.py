@@ -26,7 +26,10 @@ ATTRIBUTE = re.compile(r"""([\w:-]+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "svg", "math", "object"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that don't begin a block.
-INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+INLINE = set(
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u"
+    " var wbr".split()
+)
 # An open element that a sibling of the same kind closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 BOILERPLATE_TAGS = {"head", "title", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}

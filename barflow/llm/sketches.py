@@ -43,7 +43,8 @@ def sketch_of_hashes(hashes: Column) -> Column:
     """The hashes below the threshold, or the smallest ``MIN_HASHES`` if those are more; ascending, without repeats."""
     below = lambda all_: F.array_distinct(F.filter(all_, lambda h: h < THRESHOLD))
     smallest = lambda all_: F.slice(F.sort_array(F.array_distinct(all_)), 1, MIN_HASHES)
-    return _let(hashes, lambda all_: _let(below(all_), lambda low: F.when(F.size(low) < MIN_HASHES, smallest(all_)).otherwise(F.sort_array(low))))
+    choose = lambda all_, low: F.when(F.size(low) < MIN_HASHES, smallest(all_)).otherwise(F.sort_array(low))
+    return _let(hashes, lambda all_: _let(below(all_), lambda low: choose(all_, low)))
 
 
 def sketch(text: Column, words: int = SHINGLE_WORDS) -> Column:

@@ -29,7 +29,9 @@ def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def warc_record(page_id: object, url: str | None, payload: bytes, refers_to: object = None, date: str = "1970-01-01T00:00:00Z") -> bytes:
+def warc_record(
+    page_id: object, url: str | None, payload: bytes, refers_to: object = None, date: str = "1970-01-01T00:00:00Z"
+) -> bytes:
     """A response record, or a revisit record without the payload if it refers to another page."""
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     fields = {
@@ -76,8 +78,11 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
 
     @F.arrow_udf("binary")
     def member(page_ids: pa.Array, urls: pa.Array, html: pa.Array, first: pa.Array) -> pa.Array:
-        records = (warc_record(i.as_py(), u.as_py(), h.as_py().encode(), f.as_py()) for i, u, h, f in zip(page_ids, urls, html, first))
-        return pa.array([gzip_member(record)[:-1] for record in records], pa.binary())
+        members = []
+        for page_id, url, payload, refers_to in zip(page_ids, urls, html, first):
+            record = warc_record(page_id.as_py(), url.as_py(), payload.as_py().encode(), refers_to.as_py())
+            members.append(gzip_member(record)[:-1])
+        return pa.array(members, pa.binary())
 
     members = rows.select(member("page_id", "url", "html", refers_to).cast("string").alias("value"))
     members.write.option("lineSep", "\x00").text(path)
@@ -111,7 +116,8 @@ def parse_record(data: bytes, start: int) -> tuple[dict, int]:
     elif digest not in (None, sha1_base32(payload)):
         raise ValueError("wrong payload digest")
     record = {"record_type": fields.get("warc-type"), "url": fields.get("warc-target-uri")}
-    record |= {name: (re.findall(r"^<urn:page:(.+)>$", fields.get(field, "")) or [None])[0] for name, field in (("record_id", "warc-record-id"), ("refers_to", "warc-refers-to"))}
+    page = lambda field: (re.findall(r"^<urn:page:(.+)>$", fields.get(field, "")) or [None])[0]
+    record |= {"record_id": page("warc-record-id"), "refers_to": page("warc-refers-to")}
     return record | {"payload_digest": digest, "payload_bytes": size, "payload": payload}, end + 4
 
 
@@ -167,8 +173,9 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     A row with a ``problem`` is a gap: ``length`` bytes at ``offset`` of ``file`` that belong to no valid record. All
     other rows are records. An archive is read as a whole by one task, so archives should stay under 1 GB, as usual.
     """
-    fields = [("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("problem", pa.string()), ("record_type", pa.string()), ("record_id", pa.string()), ("refers_to", pa.string()), ("url", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64())]
-    fields += [("payload", pa.binary())] * with_payload
+    fields = [("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("problem", pa.string())]
+    fields += [(name, pa.string()) for name in ("record_type", "record_id", "refers_to", "url", "payload_digest")]
+    fields += [("payload_bytes", pa.int64())] + [("payload", pa.binary())] * with_payload
     schema = pa.schema(fields)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

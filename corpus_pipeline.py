@@ -34,9 +34,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     rows = pack(docs, doc_id=docs["doc_id"], text=docs["text"])
     changed = drop_repeated_lines(rows, min_chars=40, min_docs=5)
-    text = F.when(F.col("n_dropped") > 0, F.col("kept")).otherwise(F.col("text"))
-    sizes = {"n_chars": F.when(F.col("n_dropped") > 0, F.char_length("kept")).otherwise(F.col("row.n_chars"))} if "n_chars" in docs.columns else {}
-    return unpack(changed, text=text, **sizes).select(docs.columns)
+    is_changed = F.col("n_dropped") > 0
+    results = {"text": F.when(is_changed, F.col("kept")).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        results["n_chars"] = F.when(is_changed, F.char_length("kept")).otherwise(F.col("row.n_chars"))
+    return unpack(changed, **results).select(docs.columns)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
