@@ -1,7 +1,7 @@
 """Main text of web pages, from the container that the pages of a host agree on.
 
-Each page proposes the smallest container that holds most of its prose. The proposals are counted per host in Spark as
-tag-class paths, and every page is then read again at its host's winning path.
+Each page proposes the smallest container that holds most of its prose, widened to the whole article around it. The
+proposals are counted per host in Spark as tag-class paths, and every page is then read again at its host's winning path.
 """
 
 from __future__ import annotations
@@ -56,6 +56,23 @@ class Container:
     parent: Container | None
     is_boilerplate: bool
     prose: int = 0
+    linked: int = 0
+
+    def widened(self) -> Container:
+        """The whole article around this container, with a headline, lead or closing part that stands beside it.
+
+        That is the article or main element around it, and any ancestor that adds a smaller part of prose, not links.
+        """
+        widest, in_article = self, self.tag in ("article", "main")
+        for outer in ancestry(self.parent):
+            prose, linked = outer.prose - widest.prose, outer.linked - widest.linked
+            if outer.tag in ("article", "main") and not in_article:
+                widest, in_article = outer, True
+            elif linked > prose or widest.prose < PROSE_SHARE * outer.prose:
+                break
+            elif prose:
+                widest = outer
+        return widest
 
 
 @dataclass
@@ -66,16 +83,17 @@ class Page:
     blocks: list[tuple[Container, str]] = field(default_factory=list)
 
     def proposal(self) -> str:
-        """Path of the smallest container that holds most of the prose; of such containers, the innermost."""
+        """Path of the article around the smallest container with most of the prose; of such containers, the innermost."""
         enough = PROSE_SHARE * self.containers[0].prose
         holders = (c for c in self.containers if c.tag in ARTICLE_TAGS and c.prose >= enough)
-        return min(holders, key=lambda c: (c.prose, -len(c.path))).path
+        return min(holders, key=lambda c: (c.prose, -len(c.path))).widened().path
 
     def text(self, path: str | None) -> str:
-        """The blocks in containers at the path, or at the page's own proposal if it has none there."""
+        """The blocks of the articles around the path, or around the page's own proposal if it has no prose there."""
         if path is None or all(c.path != path or not c.prose for c in self.containers):
             path = self.proposal()
-        return " ".join(text for container, text in self.blocks if any(c.path == path for c in ancestry(container)))
+        chosen = {id(c.widened()) for c in self.containers if c.path == path}
+        return " ".join(text for container, text in self.blocks if any(id(c) in chosen for c in ancestry(container)))
 
 
 def ancestry(container: Container | None) -> Iterator[Container]:
@@ -105,6 +123,7 @@ def read_page(html: str) -> Page:
             page.blocks.append((open_, text))
             for container in ancestry(open_):
                 container.prose += max(0, len(text) - linked)
+                container.linked += min(len(text), linked)
         pieces.clear()
         linked = 0
 

@@ -21,6 +21,16 @@ def test_article_without_its_surroundings():
     assert page.proposal() == ">div.content>div.post-#.story"
 
 
+def test_headline_and_sections_beside_the_body_are_kept():
+    body = f"<div class='entry-content'><p>{'Long body text. ' * 20}</p></div>"
+    links = "<div class='more'><a href='/1'>Another story of this site</a> <a href='/2'>And one more</a></div>"
+    for start, end in (("<article>", "</article>"), ("<main>", "</main>"), ("<div class='post'>", "</div>")):
+        page = read_page(f"{start}<h1>Headline</h1><section><p>Lead</p></section>{body}<div class='end'>Closing</div>{end}{links}")
+        text = page.text(None)
+        assert text.startswith("Headline Lead Long body") and text.endswith("text. Closing")
+        assert page.text(page.proposal()) == text
+
+
 def test_broken_and_plain_pages():
     assert read_page("").text(None) == ""
     assert read_page("just  text & more").text(None) == "just text & more"
