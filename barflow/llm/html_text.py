@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -33,16 +34,23 @@ INLINE = set(
 # An open element that a sibling of the same kind closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 BOILERPLATE_TAGS = {"head", "title", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
-BOILERPLATE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|banner\w*|promo\w*|side-?bar\w*|comment\w*|disqus\w*|repl(?:y|ies)|cookie\w*"
-    r"|consent\w*|notices?|notification\w*|alerts?|newsletter\w*|subscri\w*|related\w*|recommend\w*|shar(?:e|ing)\w*|social\w*"
-    r"|menus?|nav\w*|breadcrumbs?|footer\w*|header|masthead\w*|popups?|modals?|pagination|pager|widgets?|search|complementary"
-    r"|contentinfo)(?![a-z])"
+# Words of a class, id or role that name a part beside the article.
+BOILERPLATE_WORDS = re.compile(
+    r"ads?|advert\w*|sponsor\w*|banner\w*|promo\w*|sidebar\w*|cookie\w*|consent\w*|notices?|notification\w*|alerts?"
+    r"|newsletter\w*|subscri\w*|related\w*|recommend\w*|shar(?:e|ing)\w*|social(?!is)\w*|menus?|nav(?!y|al)\w*|breadcrumbs?"
+    r"|footer\w*|masthead\w*|popups?|modals?|pagination|pager|search|complementary|contentinfo"
 )
+COMMENT_WORDS = re.compile(r"comment(?!ar)\w*|disqus\w*|repl(?:y|ies)")
+# With one of these words, a name tells the state, layout or topic of an element, not its role.
+NO_ROLE = set("has no not non with without is tag tags category cat topic open opened closed enabled disabled layout".split())
+ARTICLE_WORDS = {"entry", "post", "article", "story", "content"}
 
 # Elements that can hold an article; others are its parts.
 ARTICLE_TAGS = {"", "article", "main", "section", "div", "td", "center"}
 
+# Why an element is no part of the article: its tag or state, or only its names.
+BY_STATE, BY_NAME, BY_COMMENT_NAME = "state", "name", "comment name"
+
 # A page proposes the smallest container that holds at least this part of its prose.
 PROSE_SHARE = 0.8
 
@@ -54,7 +62,8 @@ class Container:
     tag: str
     path: str
     parent: Container | None
-    is_boilerplate: bool
+    excluded: str = ""
+    in_article: bool = False
     prose: int = 0
     linked: int = 0
 
@@ -77,10 +86,40 @@ class Container:
 
 @dataclass
 class Page:
-    """Containers in page order, and the text blocks with the container that each stands in."""
+    """Containers in page order, and the text blocks with the container that each stands in and their letters in links."""
 
     containers: list[Container] = field(default_factory=list)
-    blocks: list[tuple[Container, str]] = field(default_factory=list)
+    blocks: list[tuple[Container, str, int]] = field(default_factory=list)
+
+    def drop_boilerplate(self) -> None:
+        """Keep the blocks that stand in no excluded container.
+
+        Names alone don't exclude a container with more than half of the prose. Readers' comments often outgrow the
+        article, so they are kept only if they are all there is.
+        """
+        self._keep({BY_STATE})
+        total = self.containers[0].prose
+        for container in self.containers:
+            if container.excluded == BY_NAME and 2 * container.prose > total:
+                container.excluded = ""
+            if container.excluded == BY_COMMENT_NAME and container.prose == total:
+                container.excluded = ""
+        self._keep({BY_STATE, BY_NAME, BY_COMMENT_NAME})
+
+    def _keep(self, reasons: set[str]) -> None:
+        """Drop the blocks in containers that are excluded for these reasons, and measure all containers."""
+        dropped = set()
+        for container in self.containers:
+            container.prose = container.linked = 0
+            if container.excluded in reasons or id(container.parent) in dropped:
+                dropped.add(id(container))
+        self.blocks = [block for block in self.blocks if id(block[0]) not in dropped]
+        for container, text, linked in self.blocks:
+            container.prose += max(0, len(text) - linked)
+            container.linked += min(len(text), linked)
+        for container in reversed(self.containers[1:]):
+            container.parent.prose += container.prose
+            container.parent.linked += container.linked
 
     def proposal(self) -> str:
         """Path of the article around the smallest container with most of the prose; of such containers, the innermost."""
@@ -93,7 +132,7 @@ class Page:
         if path is None or all(c.path != path or not c.prose for c in self.containers):
             path = self.proposal()
         chosen = {id(c.widened()) for c in self.containers if c.path == path}
-        return " ".join(text for container, text in self.blocks if any(id(c) in chosen for c in ancestry(container)))
+        return " ".join(text for container, text, _ in self.blocks if any(id(c) in chosen for c in ancestry(container)))
 
 
 def ancestry(container: Container | None) -> Iterator[Container]:
@@ -102,28 +141,43 @@ def ancestry(container: Container | None) -> Iterator[Container]:
         container = container.parent
 
 
-def describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """A path step (tag and classes, with numbers as #), and whether the element's names or state mark it as no article."""
+@lru_cache(10_000)
+def excluded_by(names: str, in_article: bool) -> str:
+    """Whether one of these classes, ids and roles names a part beside the article, such as a sidebar or comments."""
+    reason = ""
+    for name in names.split():
+        words = re.findall(r"[^\W\d_]+", name.replace("side-bar", "sidebar"))
+        if not words or NO_ROLE.intersection(words):
+            continue
+        if any(map(COMMENT_WORDS.fullmatch, words)):
+            return BY_COMMENT_NAME
+        is_header = "header" in words and not in_article and not ARTICLE_WORDS.intersection(words)
+        if is_header or words[0] in ("widget", "widgets") or any(map(BOILERPLATE_WORDS.fullmatch, words)):
+            reason = BY_NAME
+    return reason
+
+
+def describe(tag: str, attributes: str, in_article: bool) -> tuple[str, str]:
+    """A path step (tag and classes, with numbers as #), and why the element's names or state exclude it, if they do."""
     found = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)} if attributes.strip() else {}
-    names = " ".join(found.get(name, "") for name in ("class", "id", "role")).lower()
-    hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
     classes = sorted(set(re.sub(r"\d+", "#", found.get("class", "").lower()).split()))
-    return ".".join([tag, *classes]), hidden or bool(BOILERPLATE_NAMES.search(names))
+    step = ".".join([tag, *classes])
+    if "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", ""):
+        return step, BY_STATE
+    names = " ".join(found.get(name, "") for name in ("class", "id", "role")).lower()
+    return step, "" if tag in ("article", "main") or names.isspace() else excluded_by(names, in_article)
 
 
 def read_page(html: str) -> Page:
     """Split a page into blocks of text. Broken markup is read like a browser would, as far as that matters here."""
-    top = Container("", "", None, False)
+    top = Container("", "", None)
     page, open_, links, pieces, linked = Page([top]), top, 0, [], 0
 
     def finish_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
-        if text and not open_.is_boilerplate:
-            page.blocks.append((open_, text))
-            for container in ancestry(open_):
-                container.prose += max(0, len(text) - linked)
-                container.linked += min(len(text), linked)
+        if text:
+            page.blocks.append((open_, text, linked))
         pieces.clear()
         linked = 0
 
@@ -151,17 +205,19 @@ def read_page(html: str) -> Page:
             end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
             at = end.start() if end else len(html)
         elif tag not in EMPTY and tag not in ("html", "body"):
-            step, is_boilerplate = describe(tag, found["attributes"])
-            if tag in INLINE and not is_boilerplate:
+            in_article = open_.in_article
+            step, excluded = describe(tag, found["attributes"], in_article)
+            if tag in INLINE and not excluded:
                 continue
             finish_block()
             if open_.tag == "p" and tag not in INLINE or open_.tag == tag and tag in SELF_CLOSING:
                 open_ = open_.parent
-            in_article = any(c.tag in ("article", "main") for c in ancestry(open_))
-            is_boilerplate = is_boilerplate or tag in BOILERPLATE_TAGS or tag == "header" and not in_article or open_.is_boilerplate
-            open_ = Container(tag, f"{open_.path}>{step}", open_, is_boilerplate)
+            if tag in BOILERPLATE_TAGS or tag == "header" and not in_article and not ARTICLE_WORDS & set(re.split(r"[.-]", step)):
+                excluded = BY_STATE
+            open_ = Container(tag, f"{open_.path}>{step}", open_, excluded, in_article or tag in ("article", "main"))
             page.containers.append(open_)
     finish_block()
+    page.drop_boilerplate()
     return page
 
 

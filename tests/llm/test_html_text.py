@@ -1,3 +1,5 @@
+import pytest
+
 from barflow.llm.html_text import extract_text, read_page
 
 # A made-up page of a site with everything around the article that sites have.
@@ -31,6 +33,29 @@ def test_headline_and_sections_beside_the_body_are_kept():
         assert page.text(page.proposal()) == text
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "div class='content has-sidebar'",
+        "div class='site-main no-comments'",
+        "div class='elementor-widget elementor-widget-text-editor'",
+        "article class='post category-social-media tag-navy'",
+        "article class='social'",
+        "div class='sidebar'",
+    ],
+)
+def test_names_of_wrappers_do_not_discard_the_article(wrapper):
+    header = "<div class='entry-header'><h1>Headline</h1></div>"
+    around = "<div class='left-sidebar'>Other</div><div id='comments-area'>Readers</div><div class='widget_text'>Box</div>"
+    page = read_page(f"<{wrapper}>{header}<p>{'Body text. ' * 9}</p></{wrapper.split()[0]}>{around}")
+    assert page.text(None) == "Headline " + " ".join(["Body text."] * 9)
+
+
+def test_comments_longer_than_the_article_are_left_out():
+    page = read_page(f"<div class='post'><p>Short article</p></div><ol class='comment-list'><li>{'I think so. ' * 50}</ol>")
+    assert page.text(None) == "Short article"
+
+
 def test_broken_and_plain_pages():
     assert read_page("").text(None) == ""
     assert read_page("just  text & more").text(None) == "just text & more"
