@@ -24,12 +24,16 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([\w:-]+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 # Elements whose content is no text of the page; it ends at their own end tag only.
-RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "svg", "math", "object"}
+RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "svg", "object", "annotation", "annotation-xml"}
+# Of these, drawings and notes to formulas hold nothing if their tag ends with a slash.
+CLOSED_BY_SLASH = {"svg", "annotation", "annotation-xml"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that don't begin a block.
 INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u"
-    " var wbr".split()
+    " var wbr"
+    " math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom mfenced menclose msub msup msubsup"
+    " munder mover munderover mmultiscripts mprescripts mtable mtr mtd maction semantics".split()
 )
 # An open element that a sibling of the same kind closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
@@ -202,8 +206,10 @@ def read_page(html: str) -> Page:
                 finish_block()
                 open_ = closed.parent
         elif tag in RAW:
+            if tag in CLOSED_BY_SLASH and found["attributes"].endswith("/"):
+                continue
             end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
-            at = end.start() if end else len(html)
+            at = end.start() if end else at if tag in CLOSED_BY_SLASH or tag == "object" else len(html)
         elif tag not in EMPTY and tag not in ("html", "body"):
             in_article = open_.in_article
             step, excluded = describe(tag, found["attributes"], in_article)
@@ -212,7 +218,8 @@ def read_page(html: str) -> Page:
             finish_block()
             if open_.tag == "p" and tag not in INLINE or open_.tag == tag and tag in SELF_CLOSING:
                 open_ = open_.parent
-            if tag in BOILERPLATE_TAGS or tag == "header" and not in_article and not ARTICLE_WORDS & set(re.split(r"[.-]", step)):
+            of_article = in_article or ARTICLE_WORDS.intersection(re.split(r"[.-]", step))
+            if tag in BOILERPLATE_TAGS or tag == "header" and not of_article:
                 excluded = BY_STATE
             open_ = Container(tag, f"{open_.path}>{step}", open_, excluded, in_article or tag in ("article", "main"))
             page.containers.append(open_)

@@ -56,6 +56,14 @@ def test_comments_longer_than_the_article_are_left_out():
     assert page.text(None) == "Short article"
 
 
+def test_formulas_are_text_and_closed_drawings_are_empty():
+    formula = "<mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>TeX</annotation>"
+    formula = f"<math display='block'><semantics>{formula}</semantics></math>"
+    page = read_page(f"<article><p>One <svg class='icon' /> two<p>so {formula} holds<math/><p>three<svg><title>No</title></svg> four</article>")
+    assert page.text(None) == "One two so x=2 holds three four"
+    assert read_page("<article>One<svg/> two <svg> three</article>").text(None) == "One two three"
+
+
 def test_broken_and_plain_pages():
     assert read_page("").text(None) == ""
     assert read_page("just  text & more").text(None) == "just text & more"
