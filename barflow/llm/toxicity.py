@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from barflow.llm.fuzzy_lexicon import FuzzyLexicon
 from barflow.session import cut_lineage
 
-WORD = re.compile(r"[^\W\d_]+")
+# A word, and what follows if only one digit or symbol parts it from more letters, as in "id1ot". Apostrophes are ordinary.
+WORD = re.compile(r"([^\W\d_]++)(?=((?:[^\w\s'’]|[\d_])[^\W\d_]++)?)")
+NO_LETTERS = r"[^\p{L}]+"
 QUOTED = re.compile(r"\"[^\"\n]+\"|“[^”\n]+”|„[^“”\n]+[“”]|«[^»\n]+»|»[^«\n]+«")
 
 # Words on either side of a hit that belong to its context.
@@ -40,12 +42,16 @@ def context_features(text: str, lexicon: FuzzyLexicon, weights: dict[str, float]
     result = dict.fromkeys(FEATURES, 0.0)
     lowered = text.lower()
     words = WORD.findall(lowered)
-    if not any(lexicon.find(word) for word in set(words)):
+    if not any(lexicon.find(word) or rest and lexicon.find(word + rest) for word, rest in set(words)):
         return result
     quotations = [found.span() for found in QUOTED.finditer(lowered)]
-    quotation, last = 0, None
+    quotation, last, end = 0, None, 0
     for place, found in enumerate(WORD.finditer(lowered)):
-        hit = lexicon.find(found[0])
+        if found.start() < end:
+            continue
+        hit = lexicon.find(found[1])
+        if found[2] and (not hit or hit[1]) and (joined := lexicon.find(found[1] + found[2])):
+            hit, end = joined, found.end(2)
         if not hit:
             continue
         while quotation < len(quotations) and quotations[quotation][1] <= found.start():
@@ -69,16 +75,20 @@ class ToxicityModel:
     terms: dict[str, float]
     coefficients: tuple[float, ...] = (0.0,) * len(FEATURES)
     intercept: float = 0.0
+    known: frozenset[str] = frozenset()
+
+    def lexicon(self) -> FuzzyLexicon:
+        return FuzzyLexicon(list(self.terms), swaps=True, known=self.known)
 
     def features(self, text: Column) -> Column:
         """The features of each text as a struct; all are 0 for a null or empty text."""
-        terms, lexicons = self.terms, []
+        model, lexicons = self, []
 
         @F.arrow_udf(", ".join(f"{name} double" for name in FEATURES))
         def compute(texts: pa.Array) -> pa.Array:
             if not lexicons:
-                lexicons.append(FuzzyLexicon(list(terms)))
-            rows = [context_features(text.as_py() or "", lexicons[0], terms) for text in texts]
+                lexicons.append(model.lexicon())
+            rows = [context_features(text.as_py() or "", lexicons[0], model.terms) for text in texts]
             return pa.array(rows, pa.struct([(name, pa.float64()) for name in FEATURES]))
 
         return compute(text)
@@ -94,7 +104,7 @@ class ToxicityModel:
 def learn_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
     """Words that are far more common in toxic texts, with the logarithm of how much. Copies of a text count once."""
     texts = labelled.filter("text is not null").dropDuplicates(["text"])
-    words = texts.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    words = texts.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), NO_LETTERS))).alias("word"))
     toxic_texts, all_texts = texts.agg(F.sum("toxic"), F.count("*")).first()
     if not toxic_texts or toxic_texts == all_texts:
         return {}
@@ -110,6 +120,32 @@ def learn_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
     return {row["word"]: row["weight"] for row in best}
 
 
+def learn_known_words(labelled: DataFrame, terms: dict[str, float]) -> frozenset[str]:
+    """Words one edit from a term that aren't mostly in toxic texts, so they are no misspellings of it."""
+    model, lexicons = ToxicityModel(terms), []
+
+    @F.arrow_udf("boolean")
+    def is_near(words: pa.Array) -> pa.Array:
+        if not lexicons:
+            lexicons.append(model.lexicon())
+        return pa.array([bool((lexicons[0].find(word.as_py()) or ("", 0))[1]) for word in words], pa.bool_())
+
+    words = labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), NO_LETTERS))).alias("word"))
+    counts = words.groupBy("word").agg(F.avg("toxic").alias("toxic_share"))
+    known = counts.filter(F.col("toxic_share") < MIN_TOXIC_SHARE).filter(is_near("word"))
+    return frozenset(row["word"] for row in known.select("word").collect())
+
+
+def with_misspelled_copies(features: DataFrame) -> DataFrame:
+    """``features``, and each row again as if all its terms were misspelled, since labelled texts may hold few that are."""
+    misspelled = {
+        "own": F.lit(0.0),
+        "misspelled": F.log1p(F.expm1("own") / 2 + F.expm1("misspelled")),
+        "near": F.log1p(F.expm1("near") / 2),
+    }
+    return features.unionByName(features.withColumns(misspelled))
+
+
 def train(labelled: DataFrame, max_texts: int = 20_000, max_terms: int = 2_000) -> ToxicityModel:
     """Fit a model to ``text`` and ``toxic`` (0 or 1; rows without a label are left out).
 
@@ -124,11 +160,12 @@ def train(labelled: DataFrame, max_texts: int = 20_000, max_terms: int = 2_000)
     toxic, total = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < total:
         return ToxicityModel({}, intercept=math.log((toxic + 0.5) / (total - toxic + 0.5)))
-    model = ToxicityModel(learn_terms(sample, max_terms))
+    terms = learn_terms(sample, max_terms)
+    model = ToxicityModel(terms, known=learn_known_words(sample, terms))
     features = sample.select("toxic", model.features(F.col("text")).alias("found")).select("toxic", "found.*")
-    vectors = cut_lineage(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features))
+    vectors = cut_lineage(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(with_misspelled_copies(features)))
     fitted = LogisticRegression(labelCol="toxic", regParam=0.001, maxIter=50).fit(vectors)
-    return ToxicityModel(model.terms, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+    return ToxicityModel(model.terms, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, model.known)
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> ToxicityModel:

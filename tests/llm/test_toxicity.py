@@ -30,6 +30,18 @@ def test_lexicon_finds_the_nearest_term_within_the_edits(max_edits):
         assert lexicon.find(tried) == (min(near)[::-1] if near else None)
 
 
+def test_lexicon_counts_swapped_neighbours_as_one_edit():
+    noise = random.Random(9)
+    word = lambda: "".join(noise.choices("abcd", k=noise.randint(1, 7)))
+    terms = sorted({word() for _ in range(25)})
+    lexicon = FuzzyLexicon(terms, swaps=True, known=frozenset(["abcd", *terms[:3]]))
+    swapped = lambda a: {a[:i] + a[i + 1] + a[i] + a[i + 2 :] for i in range(len(a) - 1)}
+    for tried in [*terms, *(word() for _ in range(800)), *(near for t in terms for near in swapped(t))]:
+        near = [(min(distance(tried, t), 1 if tried in swapped(t) and tried != t else 9), t) for t in terms]
+        near = [(edits, t) for edits, t in near if not edits or edits == 1 and len(t) >= 4 and tried != "abcd"]
+        assert lexicon.find(tried) == (min(near)[::-1] if near else None)
+
+
 def test_quotations_and_neighbours_count_apart():
     weights = dict.fromkeys(INSULTS, 3.0)
     found = lambda text: context_features(text, FuzzyLexicon(INSULTS), weights)
@@ -64,6 +76,28 @@ def test_held_out_texts_are_told_apart(tables):
     assert right >= 0.98 * scored.count()
 
 
+def test_held_out_texts_with_misspelled_insults_are_toxic(tables):
+    """The insults of each text are made-up words, spelled with digits, symbols or swapped letters."""
+    documents, labels = tables
+    short = F.replace("text", F.lit("blorgo"), F.lit("skum"))
+    model = train_on_labels(documents.withColumn("text", short), labels.filter("doc_id % 3 != 0"))
+    text, turn = F.col("text"), (F.floor(F.col("doc_id") / 3) % 3 + 1).cast("int")
+    misspelled = {"blorgo": "sk1m ksum sk*um", "zaffik": "z4ffik zafifk zaf-fik", "grumtol": "gr*mtol grmutol grumt0l"}
+    for term, spellings in misspelled.items():
+        text = F.replace(text, F.lit(term), F.element_at(F.array(*map(F.lit, spellings.split())), turn))
+    held_out = documents.join(labels, "doc_id").filter("doc_id % 3 = 0").withColumn("text", text)
+    scored = score_documents(held_out, model)
+    assert scored.filter("toxic = 1").count() > 30
+    assert scored.filter((F.col("toxicity") >= 0.5) != (F.col("toxic") == 1)).count() == 0
+
+
+def test_words_of_clean_texts_are_no_misspellings(spark):
+    rows = [(i, "skum here" if i % 4 == 0 else "skim there", int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labelled = table.withColumn("text", F.concat_ws(" ", "text", F.col("doc_id").cast("string")))
+    assert "skim" in train_on_labels(labelled.drop("toxic"), labelled.drop("text")).known
+
+
 def test_missing_labels_null_texts_and_clashing_names(spark, tables):
     documents, labels = tables
     for chosen in (labels.limit(0), labels.filter("toxic = 0")):
