@@ -12,6 +12,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -127,9 +128,15 @@ def unzip_member(data: bytes, start: int) -> tuple[bytes, int, str | None]:
     while not unzip.eof:
         if at >= len(data):
             return b"".join(content), at, "member without end"
+        before = unzip.copy()
         try:
             content.append(unzip.decompress(data[at : at + (1 << 16)]))
         except zlib.error:
+            # The failed piece again, byte by byte, for all that stands before the damage.
+            with suppress(zlib.error):
+                while at < len(data):
+                    content.append(before.decompress(data[at : at + 1]))
+                    at += 1
             return b"".join(content), at, "damaged member"
         at = min(at + (1 << 16), len(data))
     return b"".join(content), at - len(unzip.unused_data), None
@@ -147,7 +154,9 @@ def salvage(data: bytes) -> Iterator[dict]:
                 content, after, damage = unzip_member(data, at)
                 rows = [{**row, "offset": at, "length": after - at} for row in salvage(content)]
                 if damage:
-                    yield from (row for row in rows if "problem" not in row)
+                    # A record that fills a damaged member is damaged with it.
+                    if len(rows) > 1 or damage != "damaged member":
+                        yield from (row for row in rows if "problem" not in row)
                     raise ValueError(damage)
             else:
                 record, after = parse_record(data, at)

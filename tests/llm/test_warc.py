@@ -51,6 +51,15 @@ def test_reader_goes_on_after_damage_and_reports_the_gap():
             assert (found[1]["offset"], found[1]["length"]) == (len(records[0]), len(records[1])) and found[1]["problem"]
 
 
+def test_records_before_the_damage_in_their_member_are_kept():
+    """The bytes are deliberately corrupted, made up for the test: inside the last record, and in the checksum."""
+    noise = random.Random(4)
+    whole = gzip.compress(b"".join(warc_record(i, "u", noise.randbytes(2_000)) for i in range(10)))
+    for place, kept in ((-1_000, 9), (-6, 10)):
+        (member,) = damaged([b"", whole, b""], place)[1:2]
+        assert [r["record_id"] for r in salvage(member) if "problem" not in r] == [str(i) for i in range(kept)]
+
+
 def test_reader_finds_records_around_junk_and_cut_ends():
     record, member = warc_record(1, "u", b"x" * 99), gzip_member(warc_record(2, "u", b"y" * 99))
     found = list(salvage(b"junk" + record + member + record[:80]))
