@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from barflow.llm.bpe import BpeFunctions
 from barflow.llm.byte_bpe import ByteBpeFunctions
 from barflow.llm.exact_dedup import group_copies
 from barflow.llm.html_text import extract_text
@@ -36,6 +37,24 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def definition_file(folder: str | None = None) -> str:
+    """The vocabulary's tokenizer definition in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def encode_documents_by_definition(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every text with all that the tokenizer definition says, added tokens included, and decode the ids again."""
+    with open(definition_file(), encoding="utf-8") as definition:
+        bpe = BpeFunctions(spark, definition.read())
+    encoded = read_table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("result"))
+    return encoded.select("doc_id", "result.*").select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 150 % of all words takes from each document, with sources weighted 5, 2, 1, repeating."""
     mixed = mix(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
