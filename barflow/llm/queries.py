@@ -17,6 +17,7 @@ from barflow.llm.simhash import group_near_duplicates
 from barflow.llm.tables import read_table
 from barflow.llm.toxicity import score_documents, train_on_labels
 from barflow.llm.warc import read_archives, write_archives
+from barflow.llm.whitening import fit_whitening
 from barflow.session import scratch_path
 
 
@@ -139,3 +140,29 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding without missing entries, a row each.
+
+    Entries are rounded down to 64ths. Embeddings that are null or hold null, infinite or undefined entries are left out.
+    """
+    rows = read_table(spark, folder, "embeddings")
+    broken = F.exists("embedding", lambda entry: entry.isNull() | F.isnan(entry) | (F.abs(entry) == float("inf")))
+    fixed = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 64).cast("long") + 1_000_000)
+    rows = rows.filter(~F.coalesce(broken, F.lit(True))).select("vec_id", fixed.alias("fixed"))
+    whitening = fit_whitening(rows.select("fixed"), most=32)
+    if whitening is None:
+        schema = "component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return rows.select("vec_id").limit(0).join(spark.createDataFrame([], schema))
+    found = rows.select("vec_id", whitening.apply(F.col("fixed")).alias("found")).filter("found is not null")
+    shares = F.array(*map(F.lit, whitening.explained)).cast("array<double>")
+    return found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
