@@ -13,6 +13,7 @@ import heapq
 import json
 import struct
 import unicodedata
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,22 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class Pieces(dict):
+    """The ids of pieces, each encoded when it is first asked for.
+
+    None stands for a piece with a character that libraries class differently, because it is newer than some of them.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes | None:
+        unsure = not piece.isascii() and any(unicodedata.category(c) == "Cn" for c in piece)
+        ids = self[piece] = None if unsure else self.encode(piece)
+        return ids
+
+
 class MergeQueueBpe:
     """Encodes texts to packed ids and back by one definition: byte-level BPE, with added tokens found in the text."""
 
@@ -64,19 +81,17 @@ class MergeQueueBpe:
         for rank, (left, right) in enumerate(pairs):
             self.rank[vocabulary[left]][vocabulary[right]] = rank
         self.merged = [vocabulary[left + right] for left, right in pairs]
-        self.pieces: dict[str, bytes | None] = {}
+        self.pieces = Pieces(self.merge)
 
     def merge(self, piece: str) -> bytes:
         """The packed ids of one piece."""
         symbol, ranks, merged = self.symbol, self.rank, self.merged
         ids = [symbol[b] for b in piece.encode()]
-        queue = [
-            ranks[left][right] << POSITION_BITS | at
-            for at, (left, right) in enumerate(zip(ids, ids[1:]))
-            if right in ranks[left]
-        ]
-        if not queue:
-            return packed(ids)
+        queue, mates = [], ranks[GONE]
+        for at, right in enumerate(ids, -1):
+            if right in mates:
+                queue.append(mates[right] << POSITION_BITS | at)
+            mates = ranks[right]
         heapq.heapify(queue)
         end = len(ids)
         following, before = list(range(1, end + 1)), list(range(-1, end - 1))
@@ -103,23 +118,15 @@ class MergeQueueBpe:
     def library_split(self) -> pre_tokenizers.ByteLevel:
         return pre_tokenizers.ByteLevel(add_prefix_space=False)
 
-    def _remember(self, pieces: set[str]) -> None:
-        """Encode pieces that are new to this worker. None stands for one with a character that libraries class differently."""
-        for piece in pieces:
-            unsure = not piece.isascii() and any(unicodedata.category(c) == "Cn" for c in piece)
-            self.pieces[piece] = None if unsure else self.merge(piece)
-
     def _encode_plain(self, text: str) -> bytes:
         """The packed ids of a text without added tokens.
 
         Characters of the newest Unicode versions are letters to one library and unassigned to another. Texts that hold
         any are split by the tokenizers library, so that the pieces are its own.
         """
-        pieces = self.find_pieces(text)
         if len(self.pieces) > REMEMBERED_PIECES:
             self.pieces.clear()
-        self._remember(set(pieces).difference(self.pieces))
-        ids = list(map(self.pieces.__getitem__, pieces))
+        ids = list(map(self.pieces.__getitem__, self.find_pieces(text)))
         if None in ids:
             ids = [self.merge(text[begin:end]) for _, (begin, end) in self.library_split.pre_tokenize_str(text)]
         return b"".join(ids)
