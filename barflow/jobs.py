@@ -412,11 +412,19 @@ def evaluation_window(spark: SparkSession, folder: str) -> DataFrame:
 _TRAINED: dict = {}
 
 
+def _version(spark: SparkSession, path: str) -> tuple:
+    """What changes when a table does: the size of its files and the time of its last change."""
+    from barflow.session import stored
+
+    files, place = stored(spark, path)
+    return files.getContentSummary(place).getLength(), files.getFileStatus(place).getModificationTime()
+
+
 def _portfolio(spark: SparkSession, folder: str):
     """Events of every model split, the trained portfolio and its report.
 
     Training is the expensive step (up to 750 boosted trees per multiple), so
-    a session trains once per input folder: the models are saved under the
+    a session trains once per version of the bars: the models are saved under the
     checkpoint folder, events and report are stored there too, and later jobs
     of the same session (store, score, evaluate) read them back.
     """
@@ -425,7 +433,7 @@ def _portfolio(spark: SparkSession, folder: str):
     from barflow.plans.models import train_portfolio as tp
     from barflow.session import cut_lineage, scratch_path
 
-    key = (spark.sparkContext.applicationId, folder)
+    key = (spark.sparkContext.applicationId, folder, _version(spark, T.table_path(folder, "bar_history")))
     if key not in _TRAINED:
         events = cut_lineage(model_events(T.bar_history(spark, folder)))
         train = events.filter(F.col("split").isin("fit", "synthetic"))
@@ -497,7 +505,7 @@ def _replay(spark: SparkSession, folder: str, cut=None) -> str:
     """
     from barflow.streaming.feed import replay_feed
 
-    key = (spark.sparkContext.applicationId, folder, cut)
+    key = (spark.sparkContext.applicationId, folder, _version(spark, T.table_path(folder, "bar_feed")), cut)
     if key not in _REPLAYS:
         _REPLAYS[key] = replay_feed(spark, T.bar_feed(spark, folder), cut=cut)
     return _REPLAYS[key]

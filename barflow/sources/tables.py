@@ -14,9 +14,13 @@ from pyspark.sql.types import TimestampNTZType
 from barflow.session import configure
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     configure(spark)
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(table_path(folder, name))
     casts = {
         f.name: F.col(f.name).cast("timestamp")
         for f in df.schema.fields

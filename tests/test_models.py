@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from barflow.operators.evaluate import evaluation_window, pnl_report, threshold_sweep
 from barflow.operators.zones import FEATURE_COLUMNS
 from barflow.plans.datasets import model_events
-from barflow.plans.models import best_tree_count, feature_importance, load_portfolio, save_portfolio, score_events, train_portfolio
+from barflow.plans.models import _estimator, best_tree_count, feature_importance, first_trees, load_portfolio, save_portfolio, score_events, train_portfolio
 from barflow.sources import tables as T
 
 
 def test_best_tree_count_stops_after_patience():
     losses = [5, 4, 3, 3.5, 3.6, 3.7, 3.8]
-    assert best_tree_count(losses, patience=3) == 3
-    assert best_tree_count([3, 2, 1], patience=50) == 3
+    assert best_tree_count(losses, patience=3) == (3, True)
+    assert best_tree_count(losses, patience=5) == (3, False)
+    assert best_tree_count([3, 2, 1], patience=50) == (3, False)
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +80,21 @@ def test_every_multiple_has_a_model_and_scores(spark, one_sided):
     assert {r.m: (r.n, round(r["sum"], 9), r.ranks) for r in shares.collect()} == {0.33: (12, 0, 78), 0.5: (12, 1, 78), 1.0: (12, 0, 78), 3.0: (12, 0, 78)}
 
 
+def test_a_cut_model_scores_like_a_fresh_fit_of_that_many_trees(one_sided):
+    events = one_sided.filter("m = 0.5").withColumns({"label": F.col("outcome").cast("double"), "weight": F.lit(1.0)}).coalesce(1).cache()
+    score = lambda model: [tuple(r) for r in score_events(events, {0.5: model}).orderBy(*events.columns[:4]).select("prob").collect()]
+    assert score(first_trees(_estimator(7).fit(events), 4)) == score(_estimator(4).fit(events))
+
+
+def test_growth_goes_on_while_the_loss_falls(one_sided, monkeypatch):
+    """Validation on the training events themselves falls for long; on events with the opposite outcome it never does."""
+    monkeypatch.setattr("barflow.plans.models.FIRST_TREES", 3)
+    events = one_sided.withColumn("outcome", (F.col("ob_age") > 3).cast("int"))
+    for validation, trees in ((events, 9), (events.withColumn("outcome", 1 - F.col("outcome")), 1)):
+        models, _ = train_portfolio(events, validation, multiples=(0.5,), max_trees=9, patience=2)
+        assert models[0.5].stages[-1].getNumTrees == trees
+
+
 def test_training_does_not_depend_on_how_events_are_stored(one_sided):
     keys = ["series_id", "side", "break_idx", "m"]
     probabilities = []
