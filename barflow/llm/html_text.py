@@ -7,6 +7,7 @@ proposals are counted per host in Spark as tag-class paths, and every page is th
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -18,30 +19,36 @@ from pyspark.sql import Column, DataFrame, functions as F
 from barflow.llm.tables import lookup, pack, unpack
 from barflow.session import cut_lineage
 
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*+)>""", re.S
-)
-ATTRIBUTE = re.compile(r"""([\w:-]+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)"
+# A tag is read as browsers do: a quote opens a value only right after "=", anywhere else it is part of a name or value.
+# A value whose quote is never closed ends at the next space. No part gives back what it has taken.
+ATTRIBUTES = r"""(?:[\s/]++|(?:[^\s/>=]++|=[^\s/>=]*+)(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)?+)?+)*+"""
+MARKUP = re.compile(rf"{COMMENT}|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})>", re.S)
+# The same for a page with a tag that never ends: each tag then ends before the next one, finished or not.
+BROKEN_MARKUP = re.compile(rf"{COMMENT}|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)(?P<attributes>[^<>]*+)(?P<finish>>?)", re.S)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 # Elements whose content is no text of the page; it ends at their own end tag only.
 RAW = {"script", "style", "noscript", "template", "iframe", "textarea", "svg", "object", "annotation", "annotation-xml"}
 # Of these, drawings and notes to formulas hold nothing if their tag ends with a slash.
 CLOSED_BY_SLASH = {"svg", "annotation", "annotation-xml"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Elements that don't begin a block.
-INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u"
-    " var wbr"
-    " math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom mfenced menclose msub msup msubsup"
-    " munder mover munderover mmultiscripts mprescripts mtable mtr mtd maction semantics".split()
+# Elements that begin a block. All others, unknown ones included, stand inside a line and split no words.
+BLOCKS = set(
+    "address article aside blockquote br caption center dd details dialog dir div dl dt fieldset figcaption figure footer form"
+    " h1 h2 h3 h4 h5 h6 head header hgroup hr html body legend li listing main menu nav ol optgroup option p plaintext pre search"
+    " section summary table tbody td tfoot th thead title tr ul xmp button select script style noscript template iframe"
+    " textarea object".split()
 )
+# Elements deeper than this become siblings, as in browsers. Their text stays.
+DEEPEST = 512
 # An open element that a sibling of the same kind closes.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 BOILERPLATE_TAGS = {"head", "title", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 # Words of a class, id or role that name a part beside the article.
 BOILERPLATE_WORDS = re.compile(
     r"ads?|advert\w*|sponsor\w*|banner\w*|promo\w*|sidebar\w*|cookie\w*|consent\w*|notices?|notification\w*|alerts?"
-    r"|newsletter\w*|subscri\w*|related\w*|recommend\w*|shar(?:e|ing)\w*|social(?!is)\w*|menus?|nav(?!y|al)\w*|breadcrumbs?"
+    r"|newsletter\w*|subscri\w*|related\w*|recommend\w*|shar(?:e(?!d)|ing)\w*|social(?!is)\w*|menus?|nav(?!y|al)\w*|breadcrumbs?"
     r"|footer\w*|masthead\w*|popups?|modals?|pagination|pager|search|complementary|contentinfo"
 )
 COMMENT_WORDS = re.compile(r"comment(?!ar)\w*|disqus\w*|repl(?:y|ies)")
@@ -66,6 +73,7 @@ class Container:
     tag: str
     path: str
     parent: Container | None
+    depth: int = 0
     excluded: str = ""
     in_article: bool = False
     prose: int = 0
@@ -135,7 +143,7 @@ class Page:
         """The blocks of the articles around the path, or around the page's own proposal if it has no prose there."""
         if path is None or all(c.path != path or not c.prose for c in self.containers):
             path = self.proposal()
-        chosen = {id(c.widened()) for c in self.containers if c.path == path}
+        chosen = {id(c.widened()) for c in self.containers if c.path == path and c.prose + c.linked}
         return " ".join(text for container, text, _ in self.blocks if any(id(c) in chosen for c in ancestry(container)))
 
 
@@ -168,7 +176,9 @@ def describe(tag: str, attributes: str, in_article: bool) -> tuple[str, str]:
     step = ".".join([tag, *classes])
     if "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", ""):
         return step, BY_STATE
-    names = " ".join(found.get(name, "") for name in ("class", "id", "role")).lower()
+    # Inside an article, the id of a section is a mark to link to, made from its headline.
+    named_by = ("class", "role") if in_article and tag == "section" else ("class", "id", "role")
+    names = " ".join(found.get(name, "") for name in named_by).lower()
     return step, "" if tag in ("article", "main") or names.isspace() else excluded_by(names, in_article)
 
 
@@ -185,43 +195,60 @@ def read_page(html: str) -> Page:
         pieces.clear()
         linked = 0
 
-    at = 0
+    def leave() -> None:
+        nonlocal open_
+        open_tags[open_.tag] -= 1
+        open_ = open_.parent
+
+    at, markup, unclosed, open_tags = 0, MARKUP, set(), Counter()
+    paths: dict[str, str] = {}  # equal paths are kept once
     while at < len(html):
-        found = MARKUP.search(html, at)
-        text = html[at : found.start() if found else len(html)]
+        start = html.find("<", at)
+        text = html[at : start if start >= 0 else len(html)]
+        found = markup.match(html, start) if start >= 0 else None
+        if start >= 0 and not found and markup is MARKUP and BROKEN_MARKUP.match(html, start):
+            markup = BROKEN_MARKUP
+            found = markup.match(html, start)
+        if start >= 0 and not found:
+            text += "<"
         pieces.append(text)
         linked += len(text) if links else 0
-        if not found:
+        if start < 0:
             break
-        at = found.end()
-        if not (tag := (found["tag"] or "").lower()):
+        at = found.end() if found else start + 1
+        if not found or not (tag := (found["tag"] or "").lower()) or markup is BROKEN_MARKUP and not found["finish"]:
             continue
-        if tag not in INLINE:
+        if tag in BLOCKS:
             finish_block()
         if tag == "a":
             links = 0 if found["end"] else 1
         if found["end"]:
-            closed = next((c for c in ancestry(open_) if c.tag == tag), None)
-            if closed and closed.parent:
+            if open_tags[tag]:
                 finish_block()
-                open_ = closed.parent
+                while open_.tag != tag:
+                    leave()
+                leave()
         elif tag in RAW:
             if tag in CLOSED_BY_SLASH and found["attributes"].endswith("/"):
                 continue
-            end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
+            end = None if tag in unclosed else re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
+            unclosed.update(() if end else (tag,))
             at = end.start() if end else at if tag in CLOSED_BY_SLASH or tag == "object" else len(html)
         elif tag not in EMPTY and tag not in ("html", "body"):
             in_article = open_.in_article
             step, excluded = describe(tag, found["attributes"], in_article)
-            if tag in INLINE and not excluded:
+            if tag not in BLOCKS and not excluded:
                 continue
             finish_block()
-            if open_.tag == "p" and tag not in INLINE or open_.tag == tag and tag in SELF_CLOSING:
-                open_ = open_.parent
+            if open_.tag == "p" and tag in BLOCKS or open_.tag == tag and tag in SELF_CLOSING or open_.depth == DEEPEST:
+                leave()
             of_article = in_article or ARTICLE_WORDS.intersection(re.split(r"[.-]", step))
             if tag in BOILERPLATE_TAGS or tag == "header" and not of_article:
                 excluded = BY_STATE
-            open_ = Container(tag, f"{open_.path}>{step}", open_, excluded, in_article or tag in ("article", "main"))
+            is_in_article = in_article or tag in ("article", "main")
+            path = f"{open_.path}>{step}"
+            open_ = Container(tag, paths.setdefault(path, path), open_, open_.depth + 1, excluded, is_in_article)
+            open_tags[tag] += 1
             page.containers.append(open_)
     finish_block()
     page.drop_boilerplate()

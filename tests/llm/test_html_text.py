@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from barflow.llm.html_text import extract_text, read_page
@@ -67,11 +69,42 @@ def test_formulas_are_text_and_closed_drawings_are_empty():
 def test_broken_and_plain_pages():
     assert read_page("").text(None) == ""
     assert read_page("just  text & more").text(None) == "just text & more"
-    assert read_page("<div><p>a</div></div></p><p>b<unclosed attribute='").text(None) == "a b<unclosed attribute='"
+    assert read_page("<div><p>a</div></div></p><p>b<unclosed attribute='").text(None) == "a b"
+    assert read_page("1 < 2 <3 and a<").text(None) == "1 < 2 <3 and a<"
     assert read_page("<p>" * 3 + "deep" + "</i>" * 3).text(None) == "deep"
     assert read_page("<script>never closed").text(None) == ""
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<p title=it's>Hello world</p><p>Second</p><p>Don't panic</p>", "Hello world Second Don't panic"),
+        ('<a href="x"">Link</a> on', "Link on"),
+        ('<p class = "a>b" x=\'"\'>One</p><p =y>Two</p><p a=b/>Three', "One Two Three"),
+        ('<p title="never closed>One <b>two</b></p><p>three', "One two three"),
+        ("One <!--> two <!-- > --> three <? x > four </ y> five", "One two three four five"),
+        ("<p>One <a href='x>y' <b>two</b>", "One two"),
+        ("un<strike>real</strike>, <label>y</label>es <x-word>wo</x-word>rd, <ruby>a<rt>b</rt></ruby>c", "unreal, yes word, abc"),
+    ],
+)
+def test_broken_tags_are_read_like_in_a_browser(html, text):
+    assert read_page(html).text(None) == text
+
+
+def test_sections_of_an_article_are_no_boilerplate_for_their_topic():
+    parts = "".join(f"<section id='{name}'><p>About {name}</p></section>" for name in ("related-work", "search", "modal-logic"))
+    page = read_page(f"<article><p>{'Body text. ' * 30}</p>{parts}<div class='shared-content'>Shared</div></article>")
+    assert page.text(None).endswith("About related-work About search About modal-logic Shared")
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a b='", "<a b=\"x' ", "<!", "</", "<svg>", "<div>", "<div></p>", "<i title='</i>", "<a b='>\""])
+def test_time_grows_in_proportion_on_broken_pages(part):
+    """A hundred times the page must not take ten thousand times as long."""
+    started = time.perf_counter()
+    read_page(part * 100_000).text(None)
+    assert time.perf_counter() - started < 20
+
+
 def test_pages_follow_the_path_of_their_host(spark):
     """The last page has more text in a box that no other page of its host has."""
     other = f"<body><div class='box'><p>{'noise ' * 80}</p></div><div class='content'><div class='post-9 story'>short</div></div>"

@@ -30,3 +30,12 @@ def test_stages_handle_odd_and_empty_tables(spark, folder, documents, no_documen
             found = stage(spark, docs, folder)
             assert found.columns == docs.columns and (found.count() > 0) == (docs is not no_documents)
         assert corpus_pipeline.encode(spark, docs, folder).filter("not decodes").count() == 0
+
+
+def test_a_repeated_id_loses_only_the_copy(spark, folder):
+    """Made-up documents: number 5 is stored as a copy of number 1 and with a text of its own; two have no number."""
+    texts = [(1, "the same text for two documents here"), (5, "the same text for two documents here"), (5, "a text that nobody else has written")]
+    texts += [(None, "one more sentence without any number"), (None, "one more sentence without any number"), (7, "one more sentence without any number")]
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.remove_near_copies(spark, docs, folder).select("doc_id", "text").distinct().collect()
+    assert {tuple(r) for r in kept} == {texts[0], texts[2], texts[3]}
