@@ -44,10 +44,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group whose SimHash fingerprints differ in three bits or fewer.
 
-    Documents without doc_id can't be told apart and stay.
+    Rows are told apart by doc_id and text, so a doc_id that repeats with another text loses only the copy. A row
+    without doc_id comes before all others. Rows that repeat the document that stays in full stay too.
     """
-    grouped = group_near_duplicates(docs, shingle_words=3, radius=3)
-    return without(docs, grouped.filter("doc_id != component_id"), "doc_id").select(docs.columns)
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]))
+    rows = pack(docs, doc_id=key, text=docs["text"])
+    grouped = group_near_duplicates(rows, shingle_words=3, radius=3)
+    return unpack(without(rows, grouped.filter("doc_id != component_id"), "doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
