@@ -1,7 +1,7 @@
 """Toxicity scores from a learned lexicon, misspellings included, and the words around each hit.
 
-The lexicon and the weights are learned from labelled texts. A hit in quotation marks counts apart from one that is the
-writer's own, and hits close to each other count more, so that quoting abuse differs from it.
+The lexicon and the weights are learned from labelled texts. Hits close to each other count more. A hit in quotation
+marks counts apart if the words around the quotation report it, as in: they wrote "...". Marks alone change nothing.
 """
 
 from __future__ import annotations
@@ -23,9 +23,20 @@ WORD = re.compile(r"([^\W\d_]++)(?=((?:[^\w\s'’]|[\d_])[^\W\d_]++)?)")
 NO_LETTERS = r"[^\p{L}]+"
 QUOTED = re.compile(r"\"[^\"\n]+\"|“[^”\n]+”|„[^“”\n]+[“”]|«[^»\n]+»|»[^«\n]+«")
 
-# Words on either side of a hit that belong to its context.
+# Words on either side of a hit, or of a quotation, that belong to its context.
 WINDOW = 8
 
+# Words that present a quotation as somebody's words, in English, German, French and Spanish.
+REPORTING = frozenset(
+    "said says saying wrote writes written called calls calling shouted shouts yelled told tells replied asked quoted quotes quote"
+    " reported reports according posted slur insult word"
+    " sagte sagt schrieb schreibt nannte nennt rief beschimpfte zitiert zitat laut meldete antwortete wort beleidigung"
+    " dit disait écrit écrivit écrivait appelé appela traité cria crié cite citation selon rapporte répondit mot insulte injure"
+    " dijo dice decía escribió escribe llamó llamaron gritó cita según informó respondió palabra insulto".split()
+)
+# Words that address the reader. Next to a quotation they make it the writer's own, as in: I call you "...".
+ADDRESS = frozenset("you your you're u du dich dir dein deine euch tu te toi ton ta vous votre usted tú ti".split())
+
 # A term is in at least so many toxic texts, at least this much above chance, and seldom in others.
 MIN_TEXTS = 5
 MIN_DEVIATIONS = 6.0
@@ -34,8 +45,16 @@ MIN_TOXIC_SHARE = 0.7
 FEATURES = ("own", "misspelled", "quoted", "near", "density")
 
 
+def is_reported(text: str, start: int, end: int) -> bool:
+    """Whether the words of the line around a quotation present it as somebody's words, without addressing the reader."""
+    before = re.findall(r"[^\W\d_]+", text[max(0, start - 200) : start].rpartition("\n")[2])[-WINDOW:]
+    after = re.findall(r"[^\W\d_]+", text[end : end + 200].partition("\n")[0])[:WINDOW]
+    around = {*before, *after}
+    return not REPORTING.isdisjoint(around) and ADDRESS.isdisjoint(around)
+
+
 def context_features(text: str, lexicon: FuzzyLexicon, weights: dict[str, float]) -> dict[str, float]:
-    """Weights of a text's hits: exact and misspelled ones in the writer's words, and those in quotation marks.
+    """Weights of a text's hits: exact and misspelled ones in the writer's words, and those in reported quotations.
 
     ``near`` adds the writer's hits that have another within the window, and ``density`` is hits for each word.
     """
@@ -44,7 +63,7 @@ def context_features(text: str, lexicon: FuzzyLexicon, weights: dict[str, float]
     words = WORD.findall(lowered)
     if not any(lexicon.find(word) or rest and lexicon.find(word + rest) for word, rest in set(words)):
         return result
-    quotations = [found.span() for found in QUOTED.finditer(lowered)]
+    quotations = [found.span() for found in QUOTED.finditer(lowered) if is_reported(lowered, *found.span())]
     quotation, last, end = 0, None, 0
     for place, found in enumerate(WORD.finditer(lowered)):
         if found.start() < end:
@@ -101,9 +120,12 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-weighted))
 
 
-def learn_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
-    """Words that are far more common in toxic texts, with the logarithm of how much. Copies of a text count once."""
-    texts = labelled.filter("text is not null").dropDuplicates(["text"])
+def learn_terms(labelled: DataFrame) -> dict[str, float]:
+    """Words that are far more common in toxic texts, with the logarithm of how much.
+
+    Copies of a text count once, as toxic if any of them is labelled so.
+    """
+    texts = labelled.filter("text is not null").groupBy("text").agg(F.max("toxic").alias("toxic"))
     words = texts.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), NO_LETTERS))).alias("word"))
     toxic_texts, all_texts = texts.agg(F.sum("toxic"), F.count("*")).first()
     if not toxic_texts or toxic_texts == all_texts:
@@ -116,8 +138,7 @@ def learn_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
     chosen = counts.filter(
         (F.col("toxic") >= MIN_TEXTS) & (deviations >= MIN_DEVIATIONS) & (F.col("toxic") >= MIN_TOXIC_SHARE * F.col("texts"))
     )
-    best = chosen.orderBy(deviations.desc(), "word").limit(max_terms).select("word", odds.alias("weight")).collect()
-    return {row["word"]: row["weight"] for row in best}
+    return {row["word"]: row["weight"] for row in chosen.select("word", odds.alias("weight")).orderBy("word").collect()}
 
 
 def learn_known_words(labelled: DataFrame, terms: dict[str, float]) -> frozenset[str]:
@@ -146,11 +167,10 @@ def with_misspelled_copies(features: DataFrame) -> DataFrame:
     return features.unionByName(features.withColumns(misspelled))
 
 
-def train(labelled: DataFrame, max_texts: int = 20_000, max_terms: int = 2_000) -> ToxicityModel:
+def train(labelled: DataFrame, max_texts: int = 20_000) -> ToxicityModel:
     """Fit a model to ``text`` and ``toxic`` (0 or 1; rows without a label are left out).
 
-    It is fitted to a sample of about ``max_texts`` rows, chosen by a hash of the text, and knows ``max_terms`` terms at
-    most. Without rows of both labels, every text gets the same score.
+    It is fitted to a sample of about ``max_texts`` rows, chosen by a hash of the text. Without rows of both labels, every text gets the same score.
     """
     labelled = labelled.filter("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     rows = labelled.count()
@@ -160,7 +180,7 @@ def train(labelled: DataFrame, max_texts: int = 20_000, max_terms: int = 2_000)
     toxic, total = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < total:
         return ToxicityModel({}, intercept=math.log((toxic + 0.5) / (total - toxic + 0.5)))
-    terms = learn_terms(sample, max_terms)
+    terms = learn_terms(sample)
     model = ToxicityModel(terms, known=learn_known_words(sample, terms))
     features = sample.select("toxic", model.features(F.col("text")).alias("found")).select("toxic", "found.*")
     vectors = cut_lineage(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(with_misspelled_copies(features)))

@@ -51,6 +51,33 @@ def test_quotations_and_neighbours_count_apart():
     assert not any(found("nothing here").values())
 
 
+@pytest.mark.parametrize(
+    ("text", "is_quoted"),
+    [
+        ('They wrote "you blorgo" to me', True),
+        ('A man shouted «blorgo» at the guard.', True),
+        ('„Blorgo“, schrieb er gestern', True),
+        ('Look at this "blorgo" over there', False),
+        ('"blorgo"', False),
+        ('I have called you "blorgo" before', False),
+        ('He said so.\n"blorgo"', False),
+    ],
+)
+def test_only_reported_quotations_are_no_abuse(text, is_quoted):
+    """Made-up sentences: marks alone must not hide an insult."""
+    found = context_features(text, FuzzyLexicon(INSULTS), dict.fromkeys(INSULTS, 3.0))
+    assert (found["quoted"] > 0) == is_quoted == (found["own"] == 0)
+
+
+def test_quoted_reported_and_plain_abuse_get_different_scores(spark, tables):
+    documents, labels = tables
+    model = train_on_labels(documents, labels, max_texts=900)
+    texts = ["you are a blorgo and a zaffik", 'you are a "blorgo" and a "zaffik"', 'the court heard that he wrote "blorgo and zaffik" twice', "nothing here"]
+    rows = score_documents(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string"), model).orderBy("id").collect()
+    plain, marked, reported, clean = (r.toxicity for r in rows)
+    assert marked == plain > 0.5 > reported >= clean
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     """Made-up texts: those with an invented insult are labelled toxic."""
