@@ -85,11 +85,36 @@ def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_bar_history(spark: SparkSession, folder: str) -> DataFrame:
-    return I.build_bar_history(raw_sources(spark, folder))
+    """The bars of every accepted request, written as a table by series and read back."""
+    from barflow.session import scratch_path
+
+    bars = I.build_bar_history(raw_sources(spark, folder))
+    return I.store_bar_history(bars, scratch_path(spark, "bar-history")).select(bars.columns)
+
+
+def _raw_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, ...]:
+    return T.archive_files(spark, folder), T.kline_lines(spark, folder), T.api_pages(spark, folder)
 
 
 def ingest_missing(spark: SparkSession, folder: str) -> DataFrame:
-    return I.ingest_missing(raw_sources(spark, folder), T.bar_history(spark, folder))
+    """What each accepted request needs; bars and fingerprints that have to be loaded are added to a store."""
+    from barflow.plans.store import BarStore
+    from barflow.session import cut_lineage, scratch_path
+
+    actions = cut_lineage(I.ingest_missing(raw_sources(spark, folder), T.bar_history(spark, folder)))
+    missing = T.fetch_requests(spark, folder).join(actions.filter("action = 'load'"), "request_id", "left_semi")
+    BarStore(spark, scratch_path(spark, "store")).update(missing, *_raw_tables(spark, folder))
+    return actions
+
+
+def stored_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring a new bar store up to date with the fetch requests and list what it holds per series."""
+    from barflow.plans.store import BarStore
+    from barflow.session import scratch_path
+
+    store = BarStore(spark, scratch_path(spark, "store"))
+    store.update(T.fetch_requests(spark, folder), *_raw_tables(spark, folder))
+    return store.holdings()
 
 
 # ---- stored bars ---------------------------------------------------------
