@@ -18,6 +18,7 @@ from barflow.operators.indicators import (
 from barflow.operators.zones import (
     DEFAULT_MULTIPLES,
     FEATURE_COLUMNS,
+    HORIZON,
     barrier_labels,
     order_blocks,
     touched_setups,
@@ -55,6 +56,17 @@ class TradeScan:
     def labels(self, multiples=DEFAULT_MULTIPLES) -> DataFrame:
         return barrier_labels(self.setups, self.frame, self.lengths, multiples, key=self.key)
 
+    def trades(self, multiples=DEFAULT_MULTIPLES, horizon: int = HORIZON) -> DataFrame:
+        """When each trade opens and closes, and how it ends: at its hit bar, or at the last bar searched."""
+        setups = self.setups.join(self.lengths, self.key).select(
+            self.key, "side", "break_idx", "ob_age", F.col("touch.ts").alias("opened_at"),
+            F.least(F.col("touch_idx") + (horizon - 1), F.col("n") - 1).alias("_last"),
+        )
+        ended = self.labels(multiples).join(setups, [self.key, "side", "break_idx"])
+        ended = ended.withColumn("idx", F.coalesce("hit_idx", "_last")).drop("_last", "hit_idx")
+        times = self.frame.select(self.key, "idx", F.col("ts").alias("closed_at"))
+        return ended.join(times, [self.key, "idx"]).drop("idx")
+
     def events(self, multiples=DEFAULT_MULTIPLES) -> DataFrame:
         """Features joined to the label of every multiple, one row per (zone, m)."""
         return self.features().join(self.labels(multiples), [self.key, "side", "break_idx"]).select(
