@@ -25,6 +25,7 @@ from barflow.plans import ingest as I
 from barflow.plans.trades import bar_frame, label_summary, scan_bars
 from barflow.sources import archives as A
 from barflow.sources import api as P
+from barflow.sources import downloads as D
 from barflow.sources import requests as R
 from barflow.sources import tables as T
 
@@ -117,6 +118,23 @@ def stored_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return store.holdings()
 
 
+def load_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the bars of all usable downloads as a table, and the unusable downloads with their reason as another."""
+    from barflow.session import cut_lineage, scratch_path
+
+    found, store = cut_lineage(D.opened(T.downloads(spark, folder))), scratch_path(spark, "downloads")
+    D.unusable(found).write.parquet(f"{store}/unusable")
+    D.downloaded_bars(found).write.parquet(f"{store}/bars")
+    return spark.read.parquet(f"{store}/bars")
+
+
+def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What has to be downloaded again, because nothing usable covers it."""
+    from barflow.session import cut_lineage
+
+    return D.refetch_plan(cut_lineage(D.opened(T.downloads(spark, folder))))
+
+
 # ---- stored bars ---------------------------------------------------------
 
 def complete_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,3 +55,7 @@ def kline_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def api_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_pages")
+
+
+def downloads(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "downloads")
