@@ -15,8 +15,10 @@ from barflow.session import cut_lineage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
-# A text with more than one in so many rows is salted, so there are fewer salted digests than this.
+# A text with more than one in so many rows is salted, and so is one with more copies than a row should list. So there
+# are fewer salted digests than the first number and a share of the rows that the second sets.
 SALTED_DIGESTS = 1_000
+MOST_MEMBERS = 100_000
 
 
 def without_white_space(text: Column) -> Column:
@@ -28,13 +30,14 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def group_copies(documents: DataFrame, salts: int = 64, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+def group_copies(documents: DataFrame, salts: int = 64, most_members: int = MOST_MEMBERS, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
     Texts are equal if they are the same without white space; null counts as empty. Of equal texts, the document with
     the most characters stays, and of those the smallest doc_id. Rows that repeat a doc_id are all returned, each with
     the same answer. ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. A weaker ``digest`` gives
-    the same groups, more slowly.
+    the same groups, more slowly. Copies are listed in rows of about ``most_members`` ids, so common texts get as many
+    salts as that takes, and ``salts`` at least.
     """
     rows = documents.select(
         "doc_id",
@@ -45,10 +48,12 @@ def group_copies(documents: DataFrame, salts: int = 64, digest: Callable[[Column
     counts = rows.groupBy("digest").agg(F.count("*").alias("n_rows"))
     counts = cut_lineage(counts.filter("n_rows > 1"))
     total = documents.count()
-    common = F.broadcast(counts.filter(F.col("n_rows") * SALTED_DIGESTS > total).select("digest", F.lit(True).alias("common")))
+    is_common = (F.col("n_rows") * SALTED_DIGESTS > total) | (F.col("n_rows") > most_members)
+    needed = F.greatest(F.lit(salts), F.ceil(F.col("n_rows") / most_members))
+    common = F.broadcast(counts.filter(is_common).select("digest", needed.alias("salts")))
 
     best = F.min(F.struct((-F.col("n_chars")).alias("shortness"), "doc_id")).alias("best")
-    salt = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
+    salt = F.pmod(F.xxhash64("doc_id"), F.col("salts"))  # null if the text isn't common
     salted = cut_lineage(
         rows.join(common, "digest", "left")
         .withColumn("salt", salt)

@@ -35,6 +35,13 @@ def test_equal_digests_do_not_merge_different_texts(documents, odd_documents):
     assert found == {doc_id: answer[:2] for doc_id, answer in expected(odd_documents).items()}
 
 
+def test_many_copies_are_listed_in_several_rows(spark):
+    """Made-up documents: half of them hold one text. With few salts and short lists the answer is the same."""
+    table = spark.range(4_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'the same', concat('own ', id)) AS text")
+    rows = group_copies(table, salts=1, most_members=100).groupBy("group_size", "keep_id").count().filter("group_size > 1").collect()
+    assert [tuple(r) for r in rows] == [(2_000, 0, 2_000)]
+
+
 def test_repeated_ids_empty_tables_and_extra_columns(spark, no_documents):
     twice = spark.createDataFrame([(1, "a", 5), (1, "a", 6), (2, "b", 7)], "doc_id long, text string, digest int")
     assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in group_copies(twice).collect()) == [
