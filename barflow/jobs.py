@@ -466,8 +466,8 @@ def _version(spark: SparkSession, path: str) -> tuple:
 def _portfolio(spark: SparkSession, folder: str):
     """Events of every model split, the trained portfolio and its report.
 
-    Training is the expensive step (up to 750 boosted trees per multiple), so
-    a session trains once per version of the bars: the models are saved under the
+    Finding and labelling the events is the expensive step, so a session
+    trains once per version of the bars: the models are saved under the
     checkpoint folder, events and report are stored there too, and later jobs
     of the same session (store, score, evaluate) read them back.
     """
@@ -483,7 +483,7 @@ def _portfolio(spark: SparkSession, folder: str):
         validation = events.filter(F.col("split") == "validation")
         models, report = tp(train, validation)
         store = scratch_path(spark, "portfolio")
-        save_portfolio(models, store)
+        save_portfolio(spark, models, store)
         _TRAINED[key] = (events, store, cut_lineage(report))
     events, store, report = _TRAINED[key]
     models, _ = load_portfolio(spark, store)
@@ -508,7 +508,7 @@ def portfolio_store(spark: SparkSession, folder: str) -> DataFrame:
 
     _, models, _ = _portfolio(spark, folder)
     store = scratch_path(spark, "portfolio")
-    saved = save_portfolio(models, store)
+    saved = save_portfolio(spark, models, store)
     removed = 1.0
     remove_model(spark, store, removed)
     loaded, notes = load_portfolio(spark, store)

@@ -2,13 +2,15 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.operators.boosting import best_tree_count, boost, tree_values
 from barflow.operators.evaluate import evaluation_window, pnl_report, threshold_sweep
 from barflow.operators.zones import FEATURE_COLUMNS
 from barflow.plans.datasets import model_events
-from barflow.plans.models import _estimator, best_tree_count, feature_importance, first_trees, load_portfolio, save_portfolio, score_events, train_portfolio
+from barflow.plans.models import feature_importance, load_portfolio, save_portfolio, score_events, train_portfolio
 from barflow.sources import tables as T
 
 
@@ -37,7 +39,7 @@ def test_report_has_every_multiple(portfolio):
 
 def test_reloaded_models_score_identically_and_missing_is_reported(spark, portfolio):
     events, models, _, folder = portfolio
-    saved = save_portfolio(models, str(folder))
+    saved = save_portfolio(spark, models, str(folder))
     loaded, notes = load_portfolio(spark, str(folder), multiples=(0.33, 0.5, 1.0, 3.0, 2.0))
     assert 2.0 not in loaded and notes[2.0].startswith("missing model")
     test = events.filter(F.col("split") == "test")
@@ -80,19 +82,53 @@ def test_every_multiple_has_a_model_and_scores(spark, one_sided):
     assert {r.m: (r.n, round(r["sum"], 9), r.ranks) for r in shares.collect()} == {0.33: (12, 0, 78), 0.5: (12, 1, 78), 1.0: (12, 0, 78), 3.0: (12, 0, 78)}
 
 
-def test_a_cut_model_scores_like_a_fresh_fit_of_that_many_trees(one_sided):
-    events = one_sided.filter("m = 0.5").withColumns({"label": F.col("outcome").cast("double"), "weight": F.lit(1.0)}).coalesce(1).cache()
-    score = lambda model: [tuple(r) for r in score_events(events, {0.5: model}).orderBy(*events.columns[:4]).select("prob").collect()]
-    assert score(first_trees(_estimator(7).fit(events), 4)) == score(_estimator(4).fit(events))
-
-
-def test_growth_goes_on_while_the_loss_falls(one_sided, monkeypatch):
+def test_growth_goes_on_while_the_loss_falls(one_sided):
     """Validation on the training events themselves falls for long; on events with the opposite outcome it never does."""
-    monkeypatch.setattr("barflow.plans.models.FIRST_TREES", 3)
     events = one_sided.withColumn("outcome", (F.col("ob_age") > 3).cast("int"))
     for validation, trees in ((events, 9), (events.withColumn("outcome", 1 - F.col("outcome")), 1)):
         models, _ = train_portfolio(events, validation, multiples=(0.5,), max_trees=9, patience=2)
-        assert models[0.5].stages[-1].getNumTrees == trees
+        assert len(models[0.5].trees) == trees
+
+
+def test_groups_of_events_share_a_model(one_sided):
+    events = one_sided.withColumn("outcome", (F.col("ob_age") > 3).cast("int"))
+    models, report = train_portfolio(events, events, max_trees=60, group_events=20)
+    assert models[0.5].parts == 3 and {r.validation_accuracy for r in report.filter("m = 0.5").collect()} == {1.0}
+
+
+def made_up_events(n):
+    """Features of noise, of which three matter; a missing one means a win."""
+    noise = np.random.default_rng(5)
+    x = noise.normal(size=(n, 6))
+    x[:, 5] = 1
+    x[noise.random(n) < 0.2, 1] = np.nan
+    return x, np.where(np.isnan(x[:, 1]), 1, x[:, 0] + x[:, 2] > 0.3).astype(int)
+
+
+def test_first_split_is_the_best_of_all():
+    """Against trying every border of every feature, with missing values on either side."""
+    x, label = made_up_events(80)
+    tree = boost(x, label, np.ones(80), x[:0], label[:0], 1, 5, seed=3)[0]
+    noise = np.random.default_rng(3)
+    rows, features = noise.random(80) < 0.7, np.sort(noise.permutation(6)[:4])
+    x, slope = x[rows], 0.5 - label[rows]
+    fit = lambda chosen: slope[chosen].sum() ** 2 / (0.25 * chosen.sum() + 1)
+    gains = {}
+    for f in features:
+        for border in np.append(x[:, f][~np.isnan(x[:, f])], np.inf):
+            for left in (x[:, f] <= border, (x[:, f] <= border) | np.isnan(x[:, f])):
+                if min(left.sum(), (~left).sum()) >= 4:
+                    gains[f, border, left.sum()] = fit(left) + fit(~left) - fit(left | True)
+    assert tree["gain"][0] == pytest.approx(max(gains.values()))
+    assert tree["feature"][0] in {f for (f, *_), gain in gains.items() if gain == pytest.approx(tree["gain"][0])}
+
+
+def test_trees_predict_unseen_events():
+    x, label = made_up_events(3000)
+    trees = boost(x[:1000], label[:1000], np.ones(1000), x[1000:2000], label[1000:2000], 300, 50, seed=1)
+    odds = sum(tree_values(tree, x[2000:]) for tree in trees)
+    assert ((odds > 0) == label[2000:]).mean() > 0.9
+    assert 5 not in np.concatenate([tree["feature"] for tree in trees])
 
 
 def test_training_does_not_depend_on_how_events_are_stored(one_sided):
