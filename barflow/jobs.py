@@ -535,6 +535,20 @@ def evaluate_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     return pnl_report(threshold_sweep(scored), ew(test))
 
 
+def augmentation_benefit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether models that also learn from surrogate bars do better on unseen real events."""
+    from barflow.plans.comparisons import augmentation_benefit as ab
+
+    return ab(T.bar_history(spark, folder), years=60, seed=7)
+
+
+def strategy_by_timeframe(spark: SparkSession, folder: str) -> DataFrame:
+    """What the strategy brings on all market pairs at each timeframe."""
+    from barflow.plans.comparisons import strategy_by_timeframe as st
+
+    return st(T.market_bars(spark, folder))
+
+
 # ---- live feed -------------------------------------------------------------
 
 _REPLAYS: dict = {}

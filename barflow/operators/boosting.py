@@ -102,11 +102,11 @@ def tree_values(tree: dict, x: np.ndarray) -> np.ndarray:
 def boost(x, label, weight, validation_x, validation_label, max_trees: int, patience: int, seed) -> list[dict]:
     """Trees of one model, each grown on a random part of events and features.
 
-    With validation events, growth ends after ``patience`` trees without a lower loss, and the trees behind the lowest are dropped.
+    Weights only count against each other. With validation events, growth ends after ``patience`` trees without a lower loss, and the trees behind the lowest are dropped.
     """
     noise, borders = np.random.default_rng(seed), [bin_borders(v) for v in x.T]
     bins, odds, validation_odds = _binned(x, borders), np.zeros(len(x)), np.zeros(len(validation_x))
-    trees, losses, keep = [], [], max_trees
+    trees, losses, keep, weight = [], [], max_trees, weight / np.mean(weight)
     for _ in range(max_trees):
         prob = 1 / (1 + np.exp(-odds))
         rows = np.flatnonzero(noise.random(len(x)) < SAMPLED)

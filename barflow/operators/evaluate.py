@@ -8,7 +8,7 @@ once per threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.operators.zones import DEFAULT_MULTIPLES, TRADE_FEATURES_SQL
@@ -50,6 +50,24 @@ def accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
+def auc(scored: DataFrame, keys: list[str], bands: int = 10_000) -> DataFrame:
+    """``auc`` per group: the chance that a random win has a higher ``prob`` than a random loss, ties counting half.
+
+    Wins and losses are counted per score, and losses below a score summed up in two steps, over bands of scores and
+    inside each band. So no pairs are formed and no task sorts a whole group. Groups without wins or losses give null.
+    """
+    counts = scored.groupBy(*keys, F.floor(F.col("prob") * bands).alias("band"), "prob").agg(
+        F.count_if(F.col("outcome") == 1).alias("wins"), F.count_if(F.col("outcome") == 0).alias("losses")
+    )
+    before = lambda *parts: Window.partitionBy(*parts[:-1]).orderBy(parts[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("losses").over(before(*keys, "band")), F.lit(0))
+    per_band = counts.groupBy(*keys, "band").agg(F.sum("losses").alias("losses")).select(*keys, "band", below.alias("_lower_bands"))
+    beaten = F.coalesce(F.sum("losses").over(before(*keys, "band", "prob")), F.lit(0)) + F.col("losses") / 2.0
+    ranked = counts.withColumn("_beaten", beaten).join(per_band, [*keys, "band"])
+    won_pairs = F.sum(F.col("wins") * (F.col("_beaten") + F.col("_lower_bands")))
+    return ranked.groupBy(*keys).agg(F.try_divide(won_pairs, F.sum("wins").cast("double") * F.sum("losses")).alias("auc"))
+
+
 def evaluation_window(events: DataFrame) -> DataFrame:
     """Span of the distinct events in whole elapsed days and 30-day months."""
     distinct = events.select("series_id", "side", "break_idx", "ts").distinct()

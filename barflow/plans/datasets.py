@@ -44,7 +44,7 @@ def store_datasets(datasets: DataFrame, path: str) -> DataFrame:
     return datasets.sparkSession.read.parquet(path)
 
 
-def _events_of_parts(parts: DataFrame, multiples) -> DataFrame:
+def events_of_parts(parts: DataFrame, multiples) -> DataFrame:
     """Events of indexed parts keyed by (series_id, split); each part is its own series."""
     keyed = parts.withColumn(PART_KEY, F.concat_ws("#", "series_id", "split")).drop("series_id", "split")
     events = scan_indexed(keyed, PART_KEY).events(multiples)
@@ -59,7 +59,7 @@ def training_events(bars: DataFrame, multiples=(0.33, 0.5, 1.0, 3.0)) -> DataFra
         "split", F.lit("synthetic")
     )
     cols = ["series_id", "split", "idx", "ts", "open", "high", "low", "close", "volume"]
-    return _events_of_parts(train.select(*cols).unionByName(syn.select(*cols)), multiples)
+    return events_of_parts(train.select(*cols).unionByName(syn.select(*cols)), multiples)
 
 
 def model_splits(bars: DataFrame, ratio: float = SPLIT_RATIO) -> DataFrame:
@@ -83,7 +83,7 @@ def model_splits(bars: DataFrame, ratio: float = SPLIT_RATIO) -> DataFrame:
 
 def model_events(bars: DataFrame, multiples=(0.33, 0.5, 1.0, 3.0)) -> DataFrame:
     """Labelled events of every model split, keyed by (series_id, split)."""
-    return _events_of_parts(model_splits(bars), multiples)
+    return events_of_parts(model_splits(bars), multiples)
 
 
 def surrogate_label_parity(bars: DataFrame, multiples=(0.33, 0.5, 1.0, 3.0), years: int = 60, seed: int = 0) -> DataFrame:
@@ -99,7 +99,7 @@ def surrogate_label_parity(bars: DataFrame, multiples=(0.33, 0.5, 1.0, 3.0), yea
     cols = ["series_id", "split", "idx", "ts", "open", "high", "low", "close", "volume"]
     parts = train.select(*cols).unionByName(paths.withColumn("split", F.concat(F.lit("path-"), "replicate")).select(*cols))
     is_real = F.col("split") == "train"
-    counts = _events_of_parts(parts, multiples).groupBy("series_id", "m").agg(
+    counts = events_of_parts(parts, multiples).groupBy("series_id", "m").agg(
         F.count_if(is_real).alias("real_trades"), F.count_if(is_real & (F.col("outcome") == 1)).alias("_real_wins"),
         F.count_if(~is_real).alias("surrogate_trades"), F.count_if(~is_real & (F.col("outcome") == 1)).alias("_wins"),
     )

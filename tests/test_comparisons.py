@@ -1,9 +1,17 @@
 """Comparisons of a series with itself: at coarser timeframes, and with its surrogates."""
 
 import os
+import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from barflow.operators.bars import drop_incomplete_bars, resample_bars
+from barflow.operators.evaluate import auc
 from barflow.operators.fingerprint import timeframe_drift
+from barflow.plans.comparisons import augmentation_benefit, strategy_by_timeframe
 from barflow.plans.datasets import surrogate_label_parity
+from barflow.plans.trades import scan_bars
 from barflow.sources import tables as T
 
 
@@ -27,3 +35,40 @@ def test_surrogate_parity_has_a_row_for_every_series_and_multiple(spark, data_di
     for row in rows:
         assert row.paths > 0 and (row.real_trades == 0) == (row.real_win_rate_pct is None)
         assert (row.diff_pct is None) == (row.real_win_rate_pct is None or row.surrogate_win_rate_pct is None)
+
+
+def test_auc_equals_comparing_all_pairs(spark):
+    """Made-up scores with many ties, close to each other in one group; another group has no losses."""
+    noise = random.Random(2)
+    rows = [("near", 0.5 + noise.randrange(30) / 1e6, noise.randrange(2)) for _ in range(300)]
+    rows += [("far", noise.randrange(40) / 40, noise.randrange(2)) for _ in range(300)] + [("won", 0.4, 1)]
+    found = {r.name: r.auc for r in auc(spark.createDataFrame(rows, "name string, prob double, outcome int"), ["name"]).collect()}
+    assert found.pop("won") is None and set(found) == {"near", "far"}
+    for name, value in found.items():
+        wins, losses = ([p for n, p, o in rows if n == name and o == outcome] for outcome in (1, 0))
+        assert value == pytest.approx(sum((w > l) + (w == l) / 2 for w in wins for l in losses) / len(wins) / len(losses))
+
+
+def test_strategy_by_timeframe_equals_each_timeframe_alone(spark, data_dir):
+    bars = T.market_bars(spark, os.path.join(data_dir, "sf0.001"))
+    rows = {(r.timeframe, r.m): r for r in strategy_by_timeframe(bars).collect()}
+    assert all(r.net_r == pytest.approx(r.wins * r.m - (r.trades - r.wins)) for r in rows.values())
+    assert sum(r.trades for r in rows.values()) > 0
+    for timeframe in ("1h", "1d"):
+        rolled = resample_bars(drop_incomplete_bars(bars), timeframe).cache()
+        labels = scan_bars(rolled.drop("timeframe", "n_bars")).labels().groupBy("m").agg(F.count("*").alias("n"), F.sum("outcome").alias("wins"))
+        alone = {r.m: (r.n, r.wins) for r in labels.collect()}
+        for m in (0.33, 0.5, 1.0, 3.0):
+            row = rows[timeframe, m]
+            assert (row.trades, row.wins) == alone.get(m, (0, 0)) and row.bars == rolled.count()
+
+
+def test_augmentation_benefit_has_every_multiple_and_training_set(spark, data_dir):
+    rows = augmentation_benefit(T.bar_history(spark, os.path.join(data_dir, "sf0.01")), years=1, seed=3, max_trees=5).collect()
+    assert len({(r.m, r.training_set) for r in rows}) == len(rows) == 12
+    by_set = {(r.m, r.training_set): r for r in rows}
+    for m in (0.33, 0.5, 1.0, 3.0):
+        real, surrogate, both = (by_set[m, name] for name in ("real", "surrogate", "both"))
+        assert real.surrogate_events == surrogate.real_events == 0 < real.real_events
+        assert (both.real_events, both.surrogate_events) == (real.real_events, surrogate.surrogate_events)
+        assert surrogate.surrogate_events > 0 and both.test_events > 0 and 0 <= both.accuracy <= 1

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from barflow.operators.risk import portfolio_risk
+from barflow.operators.risk import funded_challenges, portfolio_risk
 from barflow.plans.trades import scan_bars
 from barflow.sources import tables as T
 
@@ -54,6 +54,20 @@ def test_no_trades_give_all_rows(spark):
     assert len(rows) == 36 and {(r.trades, r.net_r, r.max_drawdown_r, r.max_open_trades, r.trades_per_month) for r in rows} == {(0, 0, 0, 0, None)}
 
 
+def test_challenges_pass_two_phases_or_blow(spark):
+    """Made-up trades, one a day. At 2 % risk four wins reach 8 %, three more 5 %, and six losses cost 10 %; at 1 % eight, five and eleven."""
+    start = dt.datetime(2024, 1, 1)
+    outcomes = [1] * 7 + [0] * 6 + [1] * 7 + [0]
+    trades = [(1.0, 0.55, o, start, start + dt.timedelta(days=i)) for i, o in enumerate(outcomes)]
+    # A win and a loss at one moment are one booking without a result.
+    trades += [(3.0, 0.95, o, start, start) for o in (1, 0, 0, 0)]
+    found = {(r.m, r.threshold, r.risk_pct): tuple(r)[3:] for r in funded_challenges(spark.createDataFrame(trades, SCHEMA).repartition(3)).collect()}
+    assert len(found) == 72
+    assert found[1.0, 0.5, 2] == (21, 2, 1, pytest.approx(200 / 3), 6.0)
+    assert found[1.0, 0.5, 1] == (21, 0, 0, None, None)
+    assert found[3.0, 0.9, 2] == (4, 0, 0, None, None) and found[1.0, 0.6, 1] == (0, 0, 0, None, None)
+
+
 def test_trades_close_at_their_hit_or_last_bar(spark, data_dir):
     scan = scan_bars(T.market_bars(spark, os.path.join(data_dir, "sf0.001")))
     times = {(r.series_id, r.idx): r.ts for r in scan.frame.select("series_id", "idx", "ts").collect()}
