@@ -549,6 +549,13 @@ def strategy_by_timeframe(spark: SparkSession, folder: str) -> DataFrame:
     return st(T.market_bars(spark, folder))
 
 
+def walk_forward_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """How the win models of all market pairs do on later trades when they are trained again every half-year."""
+    from barflow.plans.comparisons import dated_events, walk_forward
+
+    return walk_forward(dated_events(T.market_bars(spark, folder)))
+
+
 # ---- live feed -------------------------------------------------------------
 
 _REPLAYS: dict = {}
@@ -594,6 +601,14 @@ def resume_trade_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     return trade_events(spark, _replay(spark, folder, cut=cut))
 
 
+def stream_trade_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Signals of the live feed, scored inside the stream by the models trained on the stored bars."""
+    from barflow.streaming.feed import replay_feed, trade_signals
+
+    models = _portfolio(spark, folder)[1]
+    return trade_signals(spark, replay_feed(spark, T.bar_feed(spark, folder), models=models))
+
+
 def feed_bar_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from barflow.streaming.feed import feed_bar_upsert as up
 

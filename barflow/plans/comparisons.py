@@ -1,7 +1,9 @@
-"""The strategy compared with itself: at other timeframes, and with models that learned from other events."""
+"""The strategy compared with itself: at other timeframes, with models that learned from other events, and over time."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from barflow.operators.evaluate import auc
 from barflow.operators.zones import DEFAULT_MULTIPLES
 from barflow.plans.datasets import events_of_parts, model_splits
 from barflow.plans.models import MAX_TREES, score_events, train_portfolio
-from barflow.plans.trades import scan_indexed
+from barflow.plans.trades import scan_bars, scan_indexed
 from barflow.session import cut_lineage
 
+PERIOD_MONTHS = 6
 TRAINING_SETS = ("real", "surrogate", "both")
 
 
@@ -72,3 +75,52 @@ def augmentation_benefit(bars: DataFrame, multiples=DEFAULT_MULTIPLES, years: in
     })
     has_learned = F.col("real_events") + F.col("surrogate_events") > 0
     return rows.select(*keys, "real_events", "surrogate_events", "test_events", *[F.when(has_learned, F.col(c)).alias(c) for c in ("accuracy", "auc")])
+
+
+def dated_events(bars: DataFrame, multiples=DEFAULT_MULTIPLES) -> DataFrame:
+    """Labelled events of all series with the times their trades open and close."""
+    scan = scan_bars(bars)
+    trades = scan.trades(multiples).drop("ob_age")
+    return scan.features().join(trades, ["series_id", "side", "break_idx"])
+
+
+def walk_forward(events: DataFrame, multiples=DEFAULT_MULTIPLES, months: int = PERIOD_MONTHS, max_trees: int = MAX_TREES) -> DataFrame:
+    """Results per period and multiple, of models that know only trades closed before the period.
+
+    Models are trained anew for each period; the trades opened in the last fifth of the time before it tell when to
+    stop. A trade is taken at even odds or better. Periods are counted from January, and none from the first to the last
+    event is left out. Before anything has closed, ``auc``, ``trades`` and ``net_r`` are null.
+    """
+    events = cut_lineage(events)
+    number = lambda at: F.floor((F.year(at) * 12 + F.month(at) - 1) / months)
+    first, last = events.agg(F.min(number("opened_at")), F.max(number("opened_at"))).first()
+    periods = [] if first is None else [dt.date(p * months // 12, p * months % 12 + 1, 1) for p in range(first, last + 1)]
+    grid = events.sparkSession.createDataFrame([(p, float(m)) for p in periods for m in multiples], "period_start date, m double")
+    keys, scored, known_counts = ["period_start", "m"], None, None
+    for start in periods:
+        at, period = F.lit(start).cast("timestamp"), F.lit(start).alias("period_start")
+        known = events.filter(F.col("closed_at") < at)
+        begun = F.unix_micros(F.min("opened_at"))
+        border = known.agg((begun + (F.unix_micros(at) - begun) * 0.8).cast("bigint")).first()[0]
+        if border is None:
+            continue
+        is_early = F.unix_micros("opened_at") < border
+        models, _ = train_portfolio(known.filter(is_early), known.filter(~is_early), multiples, max_trees)
+        tested = score_events(events.filter(number("opened_at") == number(at)), models).select(period, "m", "prob", "outcome")
+        counts = known.groupBy(period, "m").agg(F.count("*").alias("train_events"))
+        scored = tested if scored is None else scored.unionByName(tested)
+        known_counts = counts if known_counts is None else known_counts.unionByName(counts)
+    in_period = events.groupBy(F.make_date(F.floor(number("opened_at") * months / 12).cast("int"), (number("opened_at") * months % 12 + 1).cast("int"), F.lit(1)).alias("period_start"), "m")
+    rows = grid.join(in_period.agg(F.count("*").alias("test_events"), F.sum("outcome").cast("bigint").alias("wins")), keys, "left")
+    if scored is None:
+        none = {"train_events": "bigint", "auc": "double", "trades": "bigint", "net_r": "double"}
+        rows = rows.withColumns({c: F.lit(None).cast(t) for c, t in none.items()})
+    else:
+        scored = cut_lineage(scored)
+        is_taken = F.col("prob") >= 0.5
+        taken = scored.groupBy(*keys).agg(F.count_if(is_taken).alias("trades"), F.count_if(is_taken & (F.col("outcome") == 1)).alias("_won"))
+        rows = rows.join(known_counts, keys, "left").join(taken, keys, "left").join(auc(scored, keys), keys, "left")
+        rows = rows.fillna(0, ["train_events"]).withColumn("trades", F.when(F.col("train_events") > 0, F.coalesce("trades", F.lit(0))))
+        won = F.coalesce("_won", F.lit(0))
+        rows = rows.withColumn("net_r", won * F.col("m") - (F.col("trades") - won))
+    return rows.fillna(0, ["train_events", "test_events", "wins"]).select(*keys, "train_events", "test_events", "wins", "auc", "trades", "net_r")

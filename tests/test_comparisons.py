@@ -1,5 +1,6 @@
 """Comparisons of a series with itself: at coarser timeframes, and with its surrogates."""
 
+import datetime as dt
 import os
 import random
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from barflow.operators.bars import drop_incomplete_bars, resample_bars
 from barflow.operators.evaluate import auc
 from barflow.operators.fingerprint import timeframe_drift
-from barflow.plans.comparisons import augmentation_benefit, strategy_by_timeframe
+from barflow.operators.zones import FEATURE_COLUMNS
+from barflow.plans.comparisons import augmentation_benefit, strategy_by_timeframe, walk_forward
 from barflow.plans.datasets import surrogate_label_parity
 from barflow.plans.trades import scan_bars
 from barflow.sources import tables as T
@@ -72,3 +74,23 @@ def test_augmentation_benefit_has_every_multiple_and_training_set(spark, data_di
         assert real.surrogate_events == surrogate.real_events == 0 < real.real_events
         assert (both.real_events, both.surrogate_events) == (real.real_events, surrogate.surrogate_events)
         assert surrogate.surrogate_events > 0 and both.test_events > 0 and 0 <= both.accuracy <= 1
+
+
+def test_walk_forward_learns_only_from_closed_trades(spark):
+    """Made-up trades, one a day for a year but none in the third quarter: wins are those with a high first feature, from April on a low one."""
+    rows, start = [], dt.datetime(2023, 1, 1)
+    for day in range(365):
+        opened, high = start + dt.timedelta(days=day), day % 2
+        if not 7 <= opened.month <= 9:
+            features = [float(high), *[1.0] * 11]
+            rows.append(("S", 1, day, 1.0, high if opened.month < 4 else 1 - high, opened, opened + dt.timedelta(days=3), *features))
+    schema = "series_id string, side int, break_idx long, m double, outcome int, opened_at timestamp, closed_at timestamp, "
+    events = spark.createDataFrame(rows, schema + ", ".join(f"{c} double" for c in FEATURE_COLUMNS))
+    found = {r.period_start: r for r in walk_forward(events, multiples=(1.0,), months=3, max_trees=20).collect()}
+    assert sorted(found) == [dt.date(2023, m, 1) for m in (1, 4, 7, 10)]
+    assert tuple(found[dt.date(2023, 1, 1)])[2:] == (0, 90, 45, None, None, None)
+    second, third, last = (found[dt.date(2023, m, 1)] for m in (4, 7, 10))
+    assert (second.train_events, second.test_events, second.auc) == (87, 91, 0.0) and second.net_r == -second.trades < 0
+    assert (third.train_events, third.test_events, third.wins, third.auc, third.trades) == (178, 0, 0, None, 0)
+    assert (last.train_events, last.test_events) == (181, 92)
+    assert walk_forward(events.limit(0)).count() == 0
