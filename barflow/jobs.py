@@ -601,6 +601,13 @@ def resume_trade_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     return trade_events(spark, _replay(spark, folder, cut=cut))
 
 
+def stream_trade_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How each live trade ended, as soon as a bar decided it."""
+    from barflow.streaming.feed import trade_outcomes
+
+    return trade_outcomes(spark, _replay(spark, folder))
+
+
 def stream_trade_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Signals of the live feed, scored inside the stream by the models trained on the stored bars."""
     from barflow.streaming.feed import replay_feed, trade_signals
