@@ -3,7 +3,7 @@
 Loads and cleans exchange kline archives, computes indicators and statistical
 fingerprints, augments history with seeded surrogate series, detects
 order-block zones, labels the resulting trades with a triple barrier, and
-trains MLlib classifiers on them. Every step is a DataFrame -> DataFrame
+trains boosted-tree classifiers on them. Every step is a DataFrame -> DataFrame
 function over many series at once, keyed by ``series_id``.
 """
 
