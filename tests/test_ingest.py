@@ -98,3 +98,12 @@ def test_bars_and_fingerprints_come_back_from_files(spark, folder):
     for row in jobs.fingerprint(spark, folder).collect():
         assert (row.n_returns, row.mean_return, row.acf_returns, row.error) == tuple(found[row.series_id][c] for c in ("n_returns", "mean_return", "acf_returns", "error"))
         assert (row.error is None) == (row.n_returns is not None)
+
+
+def test_stages_too_large_to_compile_run_by_operator(spark, tmp_path):
+    from barflow.sources.tables import fetch_requests
+
+    spark.range(1).write.parquet(str(tmp_path / "fetch_requests.parquet"))
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    fetch_requests(spark, str(tmp_path))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
