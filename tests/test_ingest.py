@@ -107,3 +107,14 @@ def test_stages_too_large_to_compile_run_by_operator(spark, tmp_path):
     spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
     fetch_requests(spark, str(tmp_path))
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_tasks_read_small_parts_of_shuffled_rows(spark, tmp_path):
+    from barflow.sources.tables import fetch_requests
+
+    spark.range(1).write.parquet(str(tmp_path / "fetch_requests.parquet"))
+    parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    spark.conf.unset(parts)
+    fetch_requests(spark, str(tmp_path))
+    assert int(spark.conf.get(parts)) >= 400
+    assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) <= 8 << 20
