@@ -96,3 +96,10 @@ def test_a_drifting_series_keeps_its_statistics(spark):
     for row in found:
         assert row.n_returns_ratio == 4
         assert max(abs(row[c]) for c in ("mean_diff", "std_diff", "min_diff", "max_diff")) < 1e-9
+
+
+def test_python_gets_few_surrogate_chunks_at_a_time(spark):
+    from barflow.session import configure
+
+    # A chunk of a long series takes megabytes, and Python needs several times what it is sent.
+    assert int(configure(spark).conf.get("spark.sql.execution.arrow.maxBytesPerBatch")) <= 8 << 20
