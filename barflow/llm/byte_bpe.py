@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pieces that a Python worker remembers before it starts again.
-REMEMBERED_PIECES = 60_000
+REMEMBERED_PIECES = 250_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -79,12 +79,14 @@ class ByteBpe:
         if len(self.pieces) > REMEMBERED_PIECES:
             self.pieces.clear()
         split = [self.pattern.findall(text) for text in texts]
-        new = list({piece for found in split for piece in found if piece not in self.pieces})
+        new = list(set().union(*split).difference(self.pieces))
         for at in range(0, len(new), 5_000):  # an encoding takes far more memory than its ids
             part = new[at : at + 5_000]
-            for piece, encoded in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.pieces[piece] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join([self.pieces[piece] for piece in found]) for found in split]
+            encoded = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids, counts = np.array(encoded.ids, "<u4").tobytes(), np.bincount(encoded.word_ids, minlength=len(part))
+            ends = [0, *(4 * np.cumsum(counts)).tolist()]
+            self.pieces.update((piece, ids[ends[i] : ends[i + 1]]) for i, piece in enumerate(part))
+        return [b"".join(map(self.pieces.__getitem__, found)) for found in split]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for. A character split over tokens comes back whole."""

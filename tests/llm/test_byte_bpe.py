@@ -34,6 +34,15 @@ def test_ids_equal_those_of_the_rank_encoder(codec, rank_encoder):
         assert codec.decode(ids) == text.encode()
 
 
+def test_pieces_of_a_large_vocabulary_stay_remembered(rank_encoder):
+    codec = ByteBpe(tokenizer_definition(rank_file()))
+    numbers = " ".join(map(str, range(100_000)))
+    (ids,) = codec.encode([numbers])
+    assert np.frombuffer(ids, "<u4").tolist() == rank_encoder.encode_ordinary(numbers)
+    codec.encode(["x"])
+    assert " 99999" in codec.pieces
+
+
 def test_offsets_cover_each_token_with_its_characters(codec):
     text = "naïve 👩‍👧 x"
     (ids,) = codec.encode([text])
