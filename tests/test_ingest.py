@@ -63,6 +63,14 @@ def test_bars_are_complete_numbered_and_from_the_first_source(source):
     assert bars == [(1, 0, 1, 2.5), (1, 1, 3, 4.5), (1, 2, 31, 5.5), (1, 3, 32, 32.0), (1, 4, 33, 33.0)]
 
 
+def plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_archives_are_read_once_to_find_requests_without_data(source):
+    assert "line" not in plan(ingest.requests_without_data(source))
+
+
 def test_every_fault_is_listed_once(source, tables):
     found = sorted((r.kind, r.source, r.line_no, r.reason, r.content) for r in ingest_quarantine(source, *tables[1:]).collect())
     archive = "AAUSD-1d-2024-12.zip"
