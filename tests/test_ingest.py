@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barflow import jobs
 from barflow.plans import ingest
 from barflow.plans.quarantine import ingest_quarantine
+from barflow.sources.archives import distinct_lines
 
 DAY = 86_400_000
 START = 1_733_011_200_000  # 2024-12-01
@@ -67,6 +68,17 @@ def plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeated_lines_and_bars_are_sorted_once(source, tables):
+    assert plan(distinct_lines(tables[2])).count("Sort [") == 1
+    assert plan(ingest.dedup_rows(source)).count("Sort [open_time_ms") == 1
+
+
+def test_lines_of_one_number_are_told_apart_by_archive(spark):
+    rows = [("a.zip", 1, "x"), ("b.zip", 1, "y"), ("a.zip", 1, "w"), ("a.zip", 1, "x"), (None, 1, "z")]
+    found = distinct_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string")).collect()
+    assert sorted(map(tuple, found), key=str) == [("a.zip", 1, "w"), ("b.zip", 1, "y"), (None, 1, "z")]
+
+
 def test_archives_are_read_once_to_find_requests_without_data(source):
     assert "line" not in plan(ingest.requests_without_data(source))
 
